@@ -1,0 +1,18 @@
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
+from compare import assert_matches_sql
+from conftest import duck
+from tillroll.plans import sales
+from tillroll.plans.sql import reference_sql
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_daily_summary_matches_sql(spark, scale):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = sales.daily_business_summary(spark, root)
+    assert_matches_sql(df, duck(root), reference_sql("daily_business_summary"))
