@@ -83,7 +83,7 @@ def asof_rollup(
 
     agg_day = F.max("_v") if how == "max" else F.count(F.lit(1))
     r_days = r.groupBy(*key, "_d").agg(agg_day.alias("_a")).withColumn("_kind", F.lit(1))
-    l_days = left.select(*key, _day(left_ts).alias("_d")).distinct()
+    l_days = left.where(F.col(left_ts).isNotNull()).select(*key, _day(left_ts).alias("_d")).distinct()
     l_days = l_days.select(*key, "_d", F.lit(None).cast(r_days.schema["_a"].dataType).alias("_a"), F.lit(0).alias("_kind"))
     days = l_days.unionByName(r_days)
     upto = W.partitionBy(*key).orderBy("_d", "_kind").rowsBetween(W.unboundedPreceding, W.currentRow)
@@ -91,7 +91,11 @@ def asof_rollup(
     prev = days.select(*key, "_d", "_kind", carried.alias("_prev")).where(F.col("_kind") == 0).drop("_kind")
 
     lcols = left.columns
-    l_rows = left.select(
+    missing = F.col(left_ts).isNull()
+    for k in key:
+        missing = missing | F.col(k).isNull()
+    placeable = left.where(~missing)
+    l_rows = placeable.select(
         *key,
         F.col(left_ts).alias("_t"),
         F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
@@ -112,9 +116,6 @@ def asof_rollup(
     found = with_prev.select(*[F.col(f"_row.{c}").alias(c) for c in lcols], combined.alias(name))
 
     # Left rows the windows cannot place (NULL key or time) pass through unmatched.
-    missing = F.col(left_ts).isNull()
-    for k in key:
-        missing = missing | F.col(k).isNull()
     empty = F.lit(None).cast(found.schema[name].dataType) if how == "max" else F.lit(0).cast(found.schema[name].dataType)
     unplaced = left.where(missing).select(*lcols, empty.alias(name))
     return found.unionByName(unplaced)
