@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
+from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ranking import top_value
 from tillroll.sources.tables import shop_tables
 
@@ -14,13 +15,6 @@ def _failed() -> F.Column:
     return F.lower("status") == "failed"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on `keys` treating NULL as a value, keeping the left's key columns."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def payment_failures(source, root: str | None = None) -> DataFrame:
     """Attempts, failures, failure rate and the commonest (code, message) pair per method.
 
@@ -40,7 +34,7 @@ def payment_failures(source, root: str | None = None) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("failed"), F.col("n"))), F.lit(0)).cast("bigint").alias("failures"),
     )
     top = top_value(base.where("failed"), ["payment_method"], ["error_code", "error_message"], "n")
-    out = _null_safe_join(totals, top, ["payment_method"])
+    out = join_null_safe(totals, top, ["payment_method"])
     return out.select(
         "payment_method",
         "attempts",
@@ -70,7 +64,7 @@ def payment_errors_by_hour(source, root: str | None = None) -> DataFrame:
     )
     per_method = failures.groupBy("payment_method").agg(F.sum("failures").alias("method_failures"))
     per_hour = base.groupBy("payment_method", "hour_of_day").agg(F.sum("n").cast("bigint").alias("attempts_in_hour"))
-    out = _null_safe_join(_null_safe_join(failures, per_method, ["payment_method"]), per_hour, ["payment_method", "hour_of_day"])
+    out = join_null_safe(join_null_safe(failures, per_method, ["payment_method"]), per_hour, ["payment_method", "hour_of_day"])
     return out.select(
         "payment_method",
         F.col("hour_of_day").cast("int").alias("hour_of_day"),
