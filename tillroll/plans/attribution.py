@@ -10,6 +10,7 @@ pairing every order with every earlier touch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_live, ratio
@@ -87,9 +88,10 @@ def attribution_comparison(source, root: str | None = None) -> DataFrame:
     per = credited.groupBy("attribution_model", "channel").agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    model_totals = per.groupBy("attribution_model").agg(F.sum("revenue").alias("_model_revenue"))
+    # `per` has one row per model and channel, so a window over it is small.
+    model_revenue = F.sum("revenue").over(W.partitionBy("attribution_model"))
     return (
-        per.join(F.broadcast(model_totals), "attribution_model", "left")
+        per.withColumn("_model_revenue", model_revenue)
         .select(
             "attribution_model",
             "channel",

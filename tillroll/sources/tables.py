@@ -30,15 +30,20 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     """
     declared = RAW_SCHEMAS[name]
     path = os.path.join(root, f"{name}.parquet")
-    if strict:
+    if strict and path not in _VERIFIED:
         found = spark.read.parquet(path).schema
         want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
         got = [(f.name, f.dataType.simpleString()) for f in found.fields]
         if want != got:
             raise SchemaMismatch(f"{path}: expected {want}, found {got}")
+        _VERIFIED.add(path)
     return spark.read.schema(declared).parquet(path)
 
 
+# Paths whose footer schema this process has already checked.
+_VERIFIED: set[str] = set()
+
+
 class ShopTables:
     """Lazy bundle of the raw shop tables under one folder.
 
