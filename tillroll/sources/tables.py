@@ -58,6 +58,13 @@ class ShopTables:
         self.strict = strict
         self._raw: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "ShopTables":
+        """A bundle over ready DataFrames (for example rows built in memory or read elsewhere)."""
+        bundle = cls(spark, root="", strict=False)
+        bundle._raw.update(frames)
+        return bundle
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_table(self.spark, self.root, name, self.strict)
