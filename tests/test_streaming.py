@@ -64,6 +64,9 @@ def test_order_feed_daily_totals_match_batch(spark, odd, scratch):
     )
     assert_same_rows(jobs.daily_revenue_table(spark, out).collect(), want.collect())
     assert_same_rows(jobs.current_orders_table(spark, out).collect(), t.current_orders.collect())
+    from tillroll.plans.orders import order_version_history
+
+    assert_same_rows(jobs.order_history_table(spark, out).collect(), order_version_history(t).collect())
 
 
 def test_hourly_funnel_matches_batch(spark, odd, scratch):

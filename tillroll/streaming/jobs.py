@@ -111,7 +111,8 @@ def upsert_orders_batch(spark: SparkSession, out: str, batch: DataFrame, batch_i
     before = latest_by(history, ["order_id"], VERSION_ORDER)
     after = latest_by(before.unionByName(incoming), ["order_id"], VERSION_ORDER)
     delta = _contributions(before, -1).unionByName(_contributions(after, 1))
-    versions.write(incoming, batch_id)
+    # Every distinct version is kept, so the log also serves as the order history.
+    versions.write(batch.select(*ORDER_COLUMNS).distinct(), batch_id)
     deltas.write(delta, batch_id)
 
 
@@ -120,6 +121,14 @@ def current_orders_table(spark: SparkSession, out: str) -> DataFrame:
     return latest_by(version_log(spark, out).read().select(*ORDER_COLUMNS), ["order_id"], VERSION_ORDER)
 
 
+def order_history_table(spark: SparkSession, out: str) -> DataFrame:
+    """Type-2 history of every stored version: a newer version closes the previous one's interval."""
+    from tillroll.plans.orders import history_from_versions
+
+    stored = version_log(spark, out).read().select(*ORDER_COLUMNS).where(F.col("updated_at").isNotNull()).distinct()
+    return history_from_versions(stored)
+
+
 def daily_revenue_table(spark: SparkSession, out: str) -> DataFrame:
     """Daily totals as the sum of all committed deltas; dates left without orders vanish."""
     d = delta_log(spark, out).read()
