@@ -15,6 +15,7 @@ from tillroll.llm.words import WHITE_SPACE, Words, hashed_words, mix
 WORDS = 1 << 16
 DIMENSIONS = 32
 HIDDEN = 32
+POOLED = 3 * DIMENSIONS + 1
 TRAINING_DOCUMENTS = 6000
 _NONZERO = 4
 
@@ -52,8 +53,11 @@ def word_vectors(texts: pa.Array, seed: int = 7) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of the word vectors of each text; zeros for a text without words."""
-    out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
+    """Pools of the word vectors of each text: mean, spread, mean change from word to word, and the number of words.
+
+    Spread and change are small where words repeat. A text without words has zeros.
+    """
+    out = np.zeros((len(texts), POOLED), np.float32)
     for part in hashed_words(texts, WHITE_SPACE, lower=False):
         full = np.flatnonzero(part.counts)
         if not len(full):
@@ -63,7 +67,10 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         n = part.counts[full][:, None]
         mean = np.add.reduceat(values, part.bounds[full]) / n
         square = np.add.reduceat(values * values, part.bounds[full]) / n
-        out[part.first + full] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))])
+        change = np.abs(np.diff(values, axis=0, append=values[-1:]))
+        change[part.bounds[full + 1] - 1] = 0  # from the last word of a text to the next text
+        change = np.add.reduceat(change, part.bounds[full]) / np.maximum(n - 1, 1)
+        out[part.first + full] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0)), change, np.log1p(n)])
     return out
 
 
@@ -95,7 +102,7 @@ def _forward(x: np.ndarray, layers: list[np.ndarray]) -> tuple[np.ndarray, np.nd
 def fit(texts: pa.Array, labels: np.ndarray, seed: int = 7, epochs: int = 60) -> QualityModel:
     """Fit on labelled texts. Labels of one kind only, or none, give a constant score: their mean, or 0.5."""
     vectors = word_vectors(texts, seed)
-    x = pooled(texts, vectors) if len(labels) else np.zeros((1, 2 * DIMENSIONS), np.float32)
+    x = pooled(texts, vectors) if len(labels) else np.zeros((1, POOLED), np.float32)
     center, scale = x.mean(0), x.std(0) + 1e-3
     rng = np.random.default_rng(seed)
     layers = [
