@@ -7,6 +7,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 1 << 21
 END_ID = 1
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _ENDING = b".,;:!?%$&*#|"
 
 
@@ -29,8 +30,9 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
-        self.encode = Tokenizer.from_str(tokenizer_json).encode
-        self.model = Tokenizer.from_str(tokenizer_json).model
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode = tokenizer.encode
+        self.model = tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_ENDING)
@@ -50,6 +52,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
 
 
+@lru_cache(1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The words that this Python process has met so far; tasks that it runs later use them again."""
+    return WordIds(tokenizer_json)
+
+
 def cost(tokens: int) -> float:
     """Training cost of a piece: a part linear in its tokens and attention, which grows with their square."""
     return tokens + tokens * tokens / SEQUENCE_TOKENS
@@ -110,7 +118,7 @@ def pack_documents(
     names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         end = array("I", [END_ID]).tobytes()
         first = TaskContext.get().partitionId() << 40
 
