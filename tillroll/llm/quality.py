@@ -158,7 +158,8 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """The documents with a column quality_score, 0 to 1. A null text scores as an empty one."""
+    """The documents with a column quality_score, 0 to 1, in place of any they had. A null text scores as an empty one."""
+    docs = docs.drop("quality_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
