@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 _LOCAL_BITS = 33
 
 
@@ -30,6 +32,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1)
     )
+    # Range bounds are sampled on every evaluation. Sizes and rows must come from the same one.
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = W.orderBy("_pid").rowsBetween(W.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

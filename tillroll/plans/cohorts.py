@@ -60,6 +60,7 @@ def _inputs(t):
     )
     live = t.current_orders.where(is_live("status"))
     activity = live.where(F.col("customer_id").isNotNull()).select("customer_id", _month("created_at").alias("activity_month"))
+    activity = activity.distinct()  # before the join, so that a customer with many orders is a few rows
     latest = live.agg(F.max(_month("created_at")).alias("latest_month"))
     return customers, activity, latest
 

@@ -172,7 +172,8 @@ def top_tier_customer_origins(source, root: str | None = None, tier: str = "2000
 
 
 def _orders_with_customers(t) -> DataFrame:
-    live = _live(t).select("order_id", "customer_id", "total")
+    """Orders and revenue per customer of live orders, with the cleaned attributes."""
+    live = _live(t).groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
     customers = t.customers_clean.select(F.col("customer_id").alias("known_id"), "country", "age")
     return live.join(customers, live.customer_id == customers.known_id, "left")
 
@@ -184,9 +185,9 @@ def revenue_by_country(source, root: str | None = None) -> DataFrame:
         "country", F.when(F.col("known_id").isNull(), F.lit("unknown")).otherwise(F.col("country"))
     )
     per = rows.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total").alias("revenue"),
+        F.count("customer_id").alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
     total = per.agg(F.sum("revenue").alias("_all"))
     return per.crossJoin(F.broadcast(total)).select(
@@ -202,9 +203,9 @@ def revenue_by_age_band(source, root: str | None = None) -> DataFrame:
         tier_label("age", AGE_BOUNDS, AGE_LABELS)
     )
     per = rows.groupBy(band.alias("age_band")).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total").alias("revenue"),
+        F.count("customer_id").alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
     return per.select(
         "age_band", "customers", "orders", F.col("revenue").cast("decimal(28,2)").alias("revenue"), ratio("revenue", "orders").alias("aov")

@@ -223,32 +223,32 @@ START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
 
 
 def channel_paths(t) -> DataFrame:
-    """Transitions of each customer's touch path: start, channels in time order, then conversion or null.
+    """Transitions of touch paths: start, channels in time order, then conversion or null.
 
-    A path converts when the customer has a live order at or after their
-    first touch. Consecutive touches are paired with the day-bucketed
-    sequence operator, so a customer with many touches is not one task.
+    A customer's path converts at their last live order and ends there; touches after it form a new path without a
+    conversion. Consecutive touches are paired with the day-bucketed sequence operator, so a customer with many touches
+    is not one task.
     """
     from tillroll.plans.attribution import customer_touches
 
-    touches = customer_touches(t).select(
-        "customer_id", "touched_at", "touch_id", F.coalesce("channel", F.lit("direct")).alias("channel"), F.to_date("touched_at").alias("day")
-    )
-    seq = next_in_sequence(touches, ["customer_id"], ["touched_at", "touch_id"], ["channel"], "day")
-    first = touches.groupBy("customer_id").agg(F.min(F.struct("touched_at", "touch_id", "channel")).alias("f"))
     live = t.current_orders.where(is_live("status") & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("created_at").alias("last_order_at")
     )
-    conv = first.join(live, "customer_id", "left").select(
+    touches = customer_touches(t).join(live, "customer_id", "left").select(
         "customer_id",
-        F.col("f.channel").alias("first_channel"),
-        F.coalesce(F.col("last_order_at") >= F.col("f.touched_at"), F.lit(False)).alias("converted"),
+        F.coalesce(F.col("touched_at") <= F.col("last_order_at"), F.lit(False)).alias("converted"),
+        "touched_at",
+        "touch_id",
+        F.coalesce("channel", F.lit("direct")).alias("channel"),
+        F.to_date("touched_at").alias("day"),
     )
-    starts = conv.select(F.lit(START).alias("from_state"), F.col("first_channel").alias("to_state"))
+    path = ["customer_id", "converted"]
+    seq = next_in_sequence(touches, path, ["touched_at", "touch_id"], ["channel"], "day")
+    first = touches.groupBy(*path).agg(F.min(F.struct("touched_at", "touch_id", "channel")).alias("f"))
+    starts = first.select(F.lit(START).alias("from_state"), F.col("f.channel").alias("to_state"))
     steps = seq.where(F.col("next_channel").isNotNull()).select(F.col("channel").alias("from_state"), F.col("next_channel").alias("to_state"))
-    ends_src = seq.where(F.col("next_channel").isNull()).select("customer_id", F.col("channel").alias("from_state"))
-    ends = ends_src.join(conv.select("customer_id", "converted"), "customer_id").select(
-        "from_state", F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL_STATE)).alias("to_state")
+    ends = seq.where(F.col("next_channel").isNull()).select(
+        F.col("channel").alias("from_state"), F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL_STATE)).alias("to_state")
     )
     return starts.unionByName(steps).unionByName(ends)
 

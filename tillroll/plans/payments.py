@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ratio
+from tillroll.functions.columns import days_between, ratio
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ranking import top_value
 from tillroll.sources.tables import shop_tables
@@ -98,3 +98,20 @@ def payment_retry_recovery(source, root: str | None = None) -> DataFrame:
         F.avg("attempts").alias("avg_attempts"),
         F.count_if(recovered & ~F.col("win.method_name").eqNullSafe(F.col("first.method_name"))).alias("switched_method"),
     )
+
+
+def refund_lag_stats(source, root: str | None = None) -> DataFrame:
+    """Refunds, refunded amount and whole days from order to refund, per refund reason as stored.
+
+    Refunds without a known order, or where either has no time, are left out.
+    """
+    t = shop_tables(source, root)
+    ordered = t.current_orders.select("order_id", F.col("created_at").alias("ordered_at"))
+    lags = t.refunds.join(ordered, "order_id").withColumn("lag", days_between("created_at", "ordered_at"))
+    return lags.where(F.col("lag").isNotNull()).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.avg("lag").alias("avg_lag_days"),
+        F.percentile("lag", 0.5).alias("median_lag_days"),
+        F.percentile("lag", 0.9).alias("p90_lag_days"),
+    )

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import work_dir
-from tillroll.sources.published import publish, read_published
+from tillroll.session import job_dir, work_dir
+from tillroll.sources.published import publish, read_current, read_published
 from tillroll.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from tillroll.sources.tables import ShopTables, read_table
 
@@ -44,10 +44,16 @@ def load_raw_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def raw_tables_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw tables into a fresh folder under the session's checkpoint directory."""
-    import uuid
+    """Load the raw tables into the job's folder, in place of those of an earlier run."""
+    return load_raw_tables(spark, root, job_dir(spark, "raw", root))
 
-    return load_raw_tables(spark, root, work_dir(spark, "tillroll-tables", f"raw-{uuid.uuid4().hex}"))
+
+def customers_clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the cleaned customers twice, as a night with a rerun does, and read the table back."""
+    path = os.path.join(job_dir(spark, "clean", root), "customers_clean")
+    for _ in range(2):
+        publish(ShopTables(spark, root).customers_clean, path)
+    return read_current(spark, path)
 
 
 def write_clean_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -90,7 +96,7 @@ def refresh_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rebuild every report as its own published table and list rows per report.
 
     One table bundle is shared, so the shared inputs (current orders, clean
-    lines, events) are each computed once and cut from their lineage with
+    lines) are each computed once and cut from their lineage with
     a reliable checkpoint before the reports read them.
     """
     t = ShopTables(spark, root)
@@ -106,7 +112,5 @@ def refresh_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def nightly_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild all reports into a fresh folder under the session's checkpoint directory."""
-    import uuid
-
-    return refresh_reports(spark, root, work_dir(spark, "tillroll-reports", f"nightly-{uuid.uuid4().hex}"))
+    """Rebuild all reports into the job's folder, each in place of its last version."""
+    return refresh_reports(spark, root, job_dir(spark, "reports", root))

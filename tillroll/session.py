@@ -8,10 +8,11 @@ measured sizes rather than guesses.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +46,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
         base = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, *parts)
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job's tables for one source folder. It is the same on every run, so a rerun replaces them."""
+    return work_dir(spark, "tillroll-jobs", job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows stored once in the checkpoint folder, so that every later use reads the same ones."""
+    work_dir(df.sparkSession)  # sets a folder for local sessions without one
+    return df.checkpoint()

@@ -38,10 +38,18 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     try:
         commits = spark.read.schema(COMMITS).parquet(os.path.join(path, "commits"))
     except AnalysisException:
-        return spark.createDataFrame([], COMMITS.add("x", T.StringType())).select("version")
+        return spark.createDataFrame([], COMMITS).select("version")
     return commits.agg(F.max_by("version", "committed_at").alias("version"))
 
 
 def read_published(spark: SparkSession, path: str, version: str) -> DataFrame:
     """Read one committed version of the table at `path`."""
     return spark.read.parquet(os.path.join(path, "versions", version))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table at `path` as last published; its name is all a reader needs."""
+    found = latest_version(spark, path).first()
+    if found is None or found.version is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    return read_published(spark, path, found.version)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.schemas import RAW_SCHEMAS
@@ -28,20 +29,27 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     first (a metadata-only read) and a difference raises `SchemaMismatch`,
     so a drifted file fails the job instead of loading partly.
     """
-    declared = RAW_SCHEMAS[name]
     path = os.path.join(root, f"{name}.parquet")
-    if strict and path not in _VERIFIED:
-        found = spark.read.parquet(path).schema
-        want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-        if want != got:
-            raise SchemaMismatch(f"{path}: expected {want}, found {got}")
-        _VERIFIED.add(path)
-    return spark.read.schema(declared).parquet(path)
-
-
-# Paths whose footer schema this process has already checked.
-_VERIFIED: set[str] = set()
+    if strict:
+        check_schema(spark, path, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+
+
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Raise `SchemaMismatch` unless the files at `path` have the declared columns of raw table `name`.
+
+    The schemas of all part files are merged first, so one part with another column or type is found too.
+    """
+    want = [(f.name, f.dataType.simpleString()) for f in RAW_SCHEMAS[name].fields]
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except SparkException as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatch(f"{path}: part files disagree on a column's type") from error
+    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
+    if want != got:
+        raise SchemaMismatch(f"{path}: expected {want}, found {got}")
 
 
 class ShopTables:

@@ -9,8 +9,10 @@ files are consumed (`availableNow`) and return the job's result table.
 
 from __future__ import annotations
 
+import contextlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from tillroll.operators.latest import latest_by
 from tillroll.plans.events import EVENT_COLUMNS, FIRST_ARRIVAL_ORDER
 from tillroll.plans.orders import ORDER_COLUMNS, VERSION_ORDER
 from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.sources.tables import check_schema
 from tillroll.streaming.log import BatchLog
 
 EVENT_SCHEMA = T.StructType(RAW_SCHEMAS["session_events"].fields + [T.StructField("event_date", T.DateType())])
@@ -28,6 +31,8 @@ STAGES = ("product_view", "add_to_cart", "begin_checkout", "purchase")
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of raw table `table` found at `path` (a folder or file glob)."""
+    with contextlib.suppress(AnalysisException):  # a feed may start before its first file
+        check_schema(spark, path, table)
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
