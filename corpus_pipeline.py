@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import credentials, dedup, packing, quality, similarity
+from tillroll.session import work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,11 +63,8 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder; the tables between go to the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    target = f"{base}/corpus-{uuid4().hex}"
+    target = work_dir(spark, f"corpus-{uuid4().hex}")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{target}/{number}")
         docs = spark.read.parquet(f"{target}/{number}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named after its smallest node.
@@ -13,7 +15,7 @@ def components(edges: DataFrame) -> DataFrame:
     smaller neighbours. The number of edges never grows, and the rounds grow with the logarithm of the nodes.
     """
     a, b = F.col("a"), F.col("b")
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().transform(checkpointed)
     state = None
     while True:
         both = edges.union(edges.select(b.alias("a"), a.alias("b")))
@@ -21,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
         larger = both.where(b > a).join(least, "a").select(b.alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(b.alias("a"), F.col("least").alias("b")).where(a != b)
-        edges = smaller.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        edges = smaller.union(least.select("a", F.col("least").alias("b"))).distinct().transform(checkpointed)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

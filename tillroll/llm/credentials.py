@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 SCOPE_CHARS = 400
 
 _ASSIGN = re.compile(
@@ -90,7 +92,7 @@ def find_secrets(
     kind = rows.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS[:BASE_KINDS])
     scanned = rows.mapInArrow(_scan, f"row long, doc_id {kind}, {counts}, base_sha256 string, parts {PARTS}")
-    scanned = scanned.checkpoint()
+    scanned = scanned.transform(checkpointed)
 
     parts = scanned.where(F.exists("parts", lambda p: p["kind"] >= BASE_KINDS)).select("row", F.inline("parts"))
     # What a part can complete: a key (assigned, hexadecimal or random) and a place to use it.

@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 BUCKETS = 64
 
@@ -38,7 +40,7 @@ def deduplicate(
     the same decisions and adds nothing, so a job that failed half-way can be repeated.
     """
     spark = docs.sparkSession
-    rows = text_digests(docs, id_col, text_col).checkpoint()
+    rows = text_digests(docs, id_col, text_col).transform(checkpointed)
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")
     groups = rows.groupBy("digest").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
     fresh = groups.select("digest", "best.doc_id", "best.row", F.lit(batch).alias("batch"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import LOWER, WHITE_SPACE, hashed_words, mix, text_slices
+from tillroll.session import checkpointed
 
 DEPTH = 3
 # A context keeps five bits of each byte, which tell apart letters, white space and most punctuation.
@@ -164,7 +165,7 @@ def score_texts(
         .mapInArrow(_count, "word boolean, key long, n long")
         .groupBy("word", "key")
         .agg(F.sum("n").alias("n"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     words = counts.where("word").select("key", "n")
     # Histogram of the counts: the lowest count that at most frequent_words words reach.

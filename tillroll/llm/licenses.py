@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import NOT_ALPHANUMERIC, gram_hashes, hashed_words
+from tillroll.session import checkpointed
 
 GRAM = 3
 MAX_DRIFT = 8
@@ -127,7 +128,7 @@ def find_licenses(
         grams.join(F.broadcast(templates), "gram", "left")
         .where(F.col("template").isNotNull() | F.col("n_words").isNotNull())
         .withColumn("diagonal", F.col("place") - F.col("at"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     texts = hits.where(F.col("n_words").isNotNull()).select("row", "doc_id", "n_words")
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 ROUTES = 64
 SHARD_ROWS = 50_000
 PAGE_ROWS = 256
@@ -163,7 +165,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
 
     The routing vectors are a fixed number, so they go to every task; large regions are split into several shards.
     """
-    rows = quantised(vectors, id_col, vector_col).where(F.col("vec_id").isNotNull()).checkpoint()
+    rows = quantised(vectors, id_col, vector_col).where(F.col("vec_id").isNotNull()).transform(checkpointed)
     routes = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(ROUTES).toArrow()
     centres = _matrix(routes["vec"]).astype(float) if routes.num_rows else np.zeros((1, 0))
 
@@ -186,7 +188,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
             shards, held = shards + parts[region], 0
     at = F.col("region")
     shard = F.get(F.array(*map(F.lit, first)), at) + F.pmod(F.xxhash64("vec_id"), F.get(F.array(*map(F.lit, parts)), at))
-    pages = routed.select("vec_id", "vec", shard.cast("int").alias("shard")).groupBy("shard").applyInArrow(_pages, _PAGE).checkpoint()
+    pages = routed.select("vec_id", "vec", shard.cast("int").alias("shard")).groupBy("shard").applyInArrow(_pages, _PAGE).transform(checkpointed)
 
     asked = rows.where(queries).dropDuplicates(["vec_id"])
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillroll.session import checkpointed
+
 CHUNK_CHARS = 1 << 15
 SPACE = "▁"
 
@@ -256,7 +258,7 @@ def encode_texts(
 
     short = rows.where(~giant).mapInArrow(whole, f"row long, doc_id {kind}, ids array<int>, chunks int")
     giants = rows.where(giant)
-    chunks = giants.select("row", "text").mapInArrow(cut, _CHUNK).repartition("row", "chunk").checkpoint()
+    chunks = giants.select("row", "text").mapInArrow(cut, _CHUNK).repartition("row", "chunk").transform(checkpointed)
     return short.union(giants.select("row", "doc_id").join(_encode_chunks(chunks, model), "row"))
 
 
