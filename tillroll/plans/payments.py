@@ -115,3 +115,45 @@ def refund_lag_stats(source, root: str | None = None) -> DataFrame:
         F.percentile("lag", 0.5).alias("median_lag_days"),
         F.percentile("lag", 0.9).alias("p90_lag_days"),
     )
+
+
+def payment_reconciliation(source, root: str | None = None, tolerance: float = 0.005) -> DataFrame:
+    """What each order says was paid beside what its payment attempts collected, with an outcome.
+
+    Orders without attempts and attempts without an order are kept. The outcome names the first difference that applies;
+    `match` allows for `tolerance` of the order's total.
+    """
+    t = shop_tables(source, root)
+    success = F.lower("status") == "succeeded"
+    paid = t.payment_attempts.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(success).alias("successes"),
+        F.sum(F.when(success, F.col("amount"))).cast("decimal(28,2)").alias("collected"),
+    )
+    orders = t.current_orders.select("order_id", "payment_status", F.col("total").alias("order_total"), F.lit(True).alias("known"))
+    both = orders.join(paid, "order_id", "full").select(
+        "order_id",
+        "payment_status",
+        "order_total",
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.coalesce("successes", F.lit(0)).alias("successes"),
+        F.coalesce("collected", F.lit(0)).cast("decimal(28,2)").alias("collected"),
+        "known",
+    )
+    difference = F.col("difference")
+    outcome = (
+        F.when(F.col("known").isNull(), "no_order")
+        .when(F.col("attempts") == 0, "no_attempts")
+        .when((F.col("successes") == 0) & F.col("payment_status").eqNullSafe("paid"), "paid_without_success")
+        .when(F.col("successes") == 0, "unpaid")
+        .when(~F.col("payment_status").eqNullSafe("paid"), "success_not_paid")
+        .when(F.col("order_total").isNull(), "null_total")
+        .when(F.abs(difference).cast("double") <= tolerance * F.abs("order_total").cast("double"), "match")
+        .when(difference > 0, "overcharged")
+        .otherwise("undercharged")
+    )
+    return (
+        both.withColumn("difference", (F.col("collected") - F.col("order_total")).cast("decimal(29,2)"))
+        .withColumn("outcome", outcome)
+        .drop("known")
+    )

@@ -194,3 +194,32 @@ def return_sku_concentration(source, root: str | None = None) -> DataFrame:
         ratio("n", "returns").alias("top_variant_share"),
         ratio("top5_n", "returns").alias("top5_share"),
     )
+
+
+def products_bought_together(source, root: str | None = None) -> DataFrame:
+    """Pairs of products with a common order, and how much more often they meet than by chance (lift)."""
+    t = shop_tables(source, root)
+    variants = t.catalog_variants.select("variant_id", "product_id")
+    bought = t.clean_lines.join(variants, "variant_id").select("order_id", "product_id").distinct()
+    per_product = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = bought.agg(F.count_distinct("order_id").alias("n"))
+    pairs = (
+        bought.withColumnRenamed("product_id", "product_a")
+        .join(bought.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    rated = (
+        pairs.join(per_product.toDF("product_a", "orders_a"), "product_a")
+        .join(per_product.toDF("product_b", "orders_b"), "product_b")
+        .crossJoin(F.broadcast(all_orders))
+    )
+    return rated.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        ratio("orders_together", "orders_a").alias("share_of_a"),
+        ratio("orders_together", "orders_b").alias("share_of_b"),
+        (F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import job_dir, work_dir
@@ -114,3 +114,35 @@ def refresh_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
 def nightly_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all reports into the job's folder, each in place of its last version."""
     return refresh_reports(spark, root, job_dir(spark, "reports", root))
+
+
+def headline_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Six findings on retention, revenue concentration, payments and deliveries, from the published reports.
+
+    The four reports are published first; the findings then read each by its name, as any later job would.
+    """
+    out, t = job_dir(spark, "reports", root), ShopTables(spark, root)
+    builders = nightly_report_builders()
+    for name in ("monthly_cohort_retention", "ltv_bucket_summary", "payment_failures", "delivery_sla"):
+        publish(builders[name](t), os.path.join(out, name))
+
+    def finding(name: str, report: str, subject: Column, value: str, order: list[Column]) -> DataFrame:
+        rows = read_current(spark, os.path.join(out, report)).where(F.col(value).isNotNull() & subject.isNotNull())
+        best = rows.orderBy(*order).limit(1).select(subject.alias("subject"), F.col(value).alias("value"))
+        return spark.createDataFrame([(name,)], "finding string").join(best, how="left")
+
+    month, rate = F.date_format("cohort_month", "yyyy-MM"), "m1_retention_rate"
+    tier = F.when(F.col("ltv_bucket") == "20000+", F.col("ltv_bucket"))
+    return reduce(
+        DataFrame.unionByName,
+        [
+            finding("best_m1_retention", "monthly_cohort_retention", month, rate, [F.desc(rate), F.asc("cohort_month")]),
+            finding("latest_m1_retention", "monthly_cohort_retention", month, rate, [F.desc("cohort_month")]),
+            *(
+                finding(f"top_tier_{share}", "ltv_bucket_summary", tier, share, [tier.asc()])
+                for share in ("customer_share", "revenue_share")
+            ),
+            finding("worst_payment_method", "payment_failures", F.col("payment_method"), "failure_rate", [F.desc("failure_rate"), F.asc("payment_method")]),
+            finding("worst_carrier", "delivery_sla", F.col("carrier"), "late_rate", [F.desc("late_rate"), F.asc("carrier")]),
+        ],
+    )
