@@ -275,10 +275,12 @@ def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = SentencePieceProcessor(model_proto=model).decode
         for batch in batches:
-            lists = batch[ids_col].fill_null([])
-            ids = lists.flatten().to_pylist() if lists.null_count else lists.flatten().to_numpy().tolist()
-            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
-            texts = [decode(ids[a:b]) if b > a else "" for a, b in zip([0, *ends], ends)]
+            texts = []
+            for k in range(0, batch.num_rows, 256):  # lists of numbers are large in Python
+                lists = batch[ids_col].slice(k, 256).fill_null([])
+                ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+                texts += [decode(ids[a:b]) if b > a else "" for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(texts, pa.string())], [*names, "text"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string"])
