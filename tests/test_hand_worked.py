@@ -9,7 +9,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranks import global_row_number
-from tillroll.plans import attribution, cohorts, models, payments, products
+from tillroll.plans import attribution, cohorts, models, payments, products, refresh
 from tillroll.sources.published import publish, read_current
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.tables import SchemaMismatch, ShopTables, read_table
@@ -130,3 +130,15 @@ def test_readers_need_only_a_table_name(spark, tmp_path):
     for rows in (5, 3):
         publish(spark.range(rows), path)
     assert read_current(spark, path).count() == 3
+
+
+def test_stored_tables_hold_the_last_run(spark, tmp_path):
+    def feed(*orders):
+        shop(spark, shop_orders=list(orders)).shop_orders.write.mode("overwrite").parquet(str(tmp_path / "shop_orders.parquet"))
+
+    first = order(1, 1, at(1, 1), status="placed")
+    feed(first, order(2, 1, at(1, 2)))
+    assert refresh.store_current_orders(spark, str(tmp_path)).count() == 2
+    feed(first, first | {"status": "paid", "updated_at": at(1, 3)})
+    assert [(r.order_id, r.status) for r in refresh.store_current_orders(spark, str(tmp_path)).collect()] == [(1, "paid")]
+    assert [r.status for r in refresh.store_order_history(spark, str(tmp_path)).sort("version_no").collect()] == ["placed", "paid"]

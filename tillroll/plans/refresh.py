@@ -8,11 +8,13 @@ publishing a new version, so a failed run leaves the previous one readable.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans import orders
 from tillroll.session import job_dir, work_dir
 from tillroll.sources.published import publish, read_current, read_published
 from tillroll.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -48,24 +50,42 @@ def raw_tables_load(spark: SparkSession, root: str) -> DataFrame:
     return load_raw_tables(spark, root, job_dir(spark, "raw", root))
 
 
-def customers_clean_table(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the cleaned customers twice, as a night with a rerun does, and read the table back."""
-    path = os.path.join(job_dir(spark, "clean", root), "customers_clean")
-    for _ in range(2):
-        publish(ShopTables(spark, root).customers_clean, path)
+def _stored(spark: SparkSession, root: str, name: str, build: Callable[[ShopTables], DataFrame]) -> DataFrame:
+    """Publish a cleaned table in place of its last version, and read it back."""
+    path = os.path.join(job_dir(spark, "clean", root), name)
+    publish(build(ShopTables(spark, root)), path)
     return read_current(spark, path)
 
 
-def write_clean_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Publish the cleaned customers, clean order lines and quarantined feed rows; count rows per rule."""
-    from tillroll.plans.orders import order_feed_quarantine
+def store_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned customers, written as the table `customers_clean`."""
+    return _stored(spark, root, "customers_clean", lambda t: t.customers_clean)
 
-    t = ShopTables(spark, root)
-    publish(t.customers_clean, os.path.join(out, "customers_clean"))
-    publish(t.clean_lines, os.path.join(out, "order_lines_clean"))
-    version = publish(order_feed_quarantine(t), os.path.join(out, "order_feed_quarantine"))
-    stored = read_published(spark, os.path.join(out, "order_feed_quarantine"), version)
-    return stored.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+
+def store_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean order lines, written as the table `order_lines_clean`."""
+    return _stored(spark, root, "order_lines_clean", lambda t: t.clean_lines)
+
+
+def store_current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every order, written as the table `order_current_state`."""
+    return _stored(spark, root, "order_current_state", lambda t: t.current_orders)
+
+
+def store_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every order version with its interval, written as the table `order_version_history`."""
+    return _stored(spark, root, "order_version_history", orders.order_version_history)
+
+
+def store_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Order-feed rows that break a rule, written as the table `order_feed_quarantine`."""
+    return _stored(spark, root, "order_feed_quarantine", orders.order_feed_quarantine)
+
+
+def customers_clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the cleaned customers twice, as a night with a rerun does, and read the table back."""
+    store_customers(spark, root)
+    return store_customers(spark, root)
 
 
 def nightly_report_builders():
