@@ -7,7 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from tillroll.functions.columns import age_in_years, default_tier_labels, tier_label
+from tillroll.functions.columns import age_in_years, default_tier_labels, seconds_between, tier_label
 from tillroll.operators.allocation import allocate_pro_rata
 from tillroll.operators.latest import latest_by
 from tillroll.operators.ranks import global_row_number, ntile_from_rank
@@ -96,3 +96,14 @@ def test_tiers_and_ages(spark):
     d = spark.createDataFrame([(dt.date(2000, 7, 1),), (dt.date(2000, 7, 2),), (dt.date(2004, 2, 29),)], "d date")
     ages = [r[0] for r in d.select(age_in_years("d", F.lit(dt.date(2026, 7, 1)))).collect()]
     assert ages == [26, 25, 22]
+
+
+def test_durations_ignore_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    night = [(dt.datetime(2026, 3, 8, 0, 30), dt.datetime(2026, 3, 8, 4, 30, 0, 250_000)), (None, dt.datetime(2026, 3, 8))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(night, "a timestamp_ntz, b timestamp_ntz")
+        assert [r[0] for r in df.select(seconds_between("b", "a")).collect()] == [4 * 3600 + 0.25, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -42,9 +42,14 @@ def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
 
 
 def seconds_between(end: ColumnOrName, start: ColumnOrName) -> Column:
-    """Exact seconds from `start` to `end` (timestamps), as a double."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return micros.cast("double") / F.lit(1e6)
+    """Exact seconds from `start` to `end` (timestamps without a zone), as a double, in any session time zone."""
+    return (_wall_micros(_col(end)) - _wall_micros(_col(start))).cast("double") / F.lit(1e6)
+
+
+def _wall_micros(c: Column) -> Column:
+    """Microseconds since 1970 as the clock on the wall counts them, without shifts for daylight saving."""
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def hours_between(end: ColumnOrName, start: ColumnOrName) -> Column:
