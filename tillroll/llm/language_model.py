@@ -1,9 +1,9 @@
 """Language-model scores: context-tree weighting over bytes, beside a smoothed word-frequency baseline.
 
-Each byte is eight binary decisions. A decision has a count of zeros and ones in every context of none to three bytes
+Each byte is eight binary decisions. A decision has a count of zeros and ones in every context of none to five bytes
 before it, a Krichevsky-Trofimov estimate from each count, and a weighted mix of all depths, as context-tree weighting
-gives after reading the whole training text. The counts come from all training documents; the mixed model is one table of
-bounded size, so scoring a text takes one look-up per byte.
+gives after reading the whole training text. The counts are one row for each context and byte, so they grow with the
+corpus. Spark mixes them for each two-byte context on its own. Scoring looks frequent rows up and joins the others.
 """
 
 from __future__ import annotations
@@ -12,26 +12,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import LOWER, WHITE_SPACE, hashed_words, mix, text_slices
 from tillroll.session import checkpointed
 
-DEPTH = 3
-# A context keeps five bits of each byte, which tell apart letters, white space and most punctuation.
-CONTEXT_BITS = 5
-CONTEXTS = 1 << CONTEXT_BITS * DEPTH
+DEPTH = 5
+# Contexts of so many bytes make a first tree; below each of them hangs a tree of the longer contexts.
+TOP = 2
+# A context keeps six bits of each byte, which tell apart all but rare punctuation and the bytes of other alphabets.
+CONTEXT_BITS = 6
 # A byte that UTF-8 never uses ends each text, and stands before it.
 END = 0xFF
-# At most so many of the most frequent words have their counts at hand while scoring; the others are joined.
+# At most so many of the most frequent words, and of bytes in context, are at hand while scoring; the others are joined.
 FREQUENT_WORDS = 1 << 19
-_FLUSH_WORDS = 1 << 23
+FREQUENT_STEPS = 1 << 21
+_FLUSH = 1 << 23
 END_WORD = 0
 
 
+def _byte_classes() -> np.ndarray:
+    classes = np.full(256, 61, np.int64)  # rare punctuation and control characters
+    classes[0x61:0x7B] = np.arange(1, 27)
+    classes[0x20:0x41] = np.arange(27, 60)
+    classes[0x0A] = 60
+    classes[0x80:0xC0] = 62
+    classes[0xC0:] = 63
+    classes[END] = 0
+    return classes
+
+
+CLASSES = _byte_classes()
+
+
 def _steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of the first text, context * 256 + byte for each byte and end, bounds of each text in them)."""
+    """(number of the first text, context * 256 + byte for each byte and end, bounds of each text in them).
+
+    The newest byte of a context is in its highest bits.
+    """
     for first, data, bounds in text_slices(texts):
         n = len(bounds) - 1
         padded = np.full(len(data) + DEPTH * (n + 1), END, np.uint8)
@@ -41,37 +61,51 @@ def _steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             inside[starts - DEPTH + k] = False
         padded[inside] = LOWER[data]
         inside[starts[1:] - DEPTH] = True  # the end counts, the rest of the padding doesn't
-        folded = padded.astype(np.int32) & ((1 << CONTEXT_BITS) - 1)
-        key = padded.astype(np.int32)
+        classes = CLASSES[padded]
+        key = padded.astype(np.int64)
         for k in range(1, DEPTH + 1):
-            key[k:] |= folded[:-k] << (8 + CONTEXT_BITS * (k - 1))
+            key[k:] |= classes[:-k] << (8 + CONTEXT_BITS * (DEPTH - k))
         yield first, key[inside], bounds + np.arange(n + 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (by hash) and of bytes in context, as far as each task has read."""
+class _Tally:
+    """Keys held until there are enough of them to count."""
+
+    def __init__(self, of_word: bool, trained: bool = True):
+        self.of_word, self.trained, self.held, self.size = of_word, trained, [], 0
+
+    def add(self, keys: np.ndarray, limit: int = _FLUSH) -> Iterator[pa.RecordBatch]:
+        self.held.append(keys)
+        self.size += len(keys)
+        if self.size >= limit:
+            yield from self.flush()
 
-    def rows(of_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        flags = pa.array(np.full(len(keys), of_word))
-        return pa.RecordBatch.from_arrays([flags, pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "key", "n"])
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        if self.held:
+            keys, n = np.unique(np.concatenate(self.held), return_counts=True)
+            self.held, self.size = [], 0
+            columns = [np.full(len(keys), self.of_word), keys.view(np.int64), n * self.trained]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "key", "n"])
 
-    steps = np.zeros(CONTEXTS * 256, np.int64)
-    held, n_held = [], 0
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training counts of words (by hash) and of bytes in context, as far as each task has read.
+
+    Bytes in context of other texts have rows too, with a count of 0, since they need a probability.
+    """
+    words, steps, others = _Tally(True), _Tally(False), _Tally(False, trained=False)
     for batch in batches:
-        for part in hashed_words(batch["text"], WHITE_SPACE):
-            held.append(part.hashes)
-            n_held += len(part.hashes)
-            if n_held >= _FLUSH_WORDS:
-                yield rows(True, *np.unique(np.concatenate(held), return_counts=True))
-                held, n_held = [], 0
-        held.append(np.full(batch.num_rows, END_WORD, np.uint64))
-        for _, keys, _ in _steps(batch["text"]):
-            own, n = np.unique(keys, return_counts=True)
-            steps[own] += n
-    if held:
-        yield rows(True, *np.unique(np.concatenate(held), return_counts=True))
-    seen = np.flatnonzero(steps)
-    yield rows(False, seen, steps[seen])
+        training = batch["training"]
+        texts = batch["text"].filter(training)
+        for part in hashed_words(texts, WHITE_SPACE):
+            yield from words.add(part.hashes)
+        yield from words.add(np.full(len(texts), END_WORD, np.uint64))
+        for _, keys, _ in _steps(texts):
+            yield from steps.add(keys)
+        for _, keys, _ in _steps(batch["text"].filter(pc.invert(training))):
+            yield from others.add(keys)
+    for tally in (words, steps, others):
+        yield from tally.flush()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -83,72 +117,131 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
-def context_tree(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each full context, from counts of shape (contexts, 256)."""
-    table = np.zeros(counts.shape, np.float32)
-    children = 1 << CONTEXT_BITS
+def context_tree(keys: np.ndarray, n: np.ndarray, depth: int, root: np.ndarray | None = None) -> np.ndarray:
+    """Chance of each of the eight bits of each byte in its context, shape (8, keys).
+
+    keys are distinct, context * 256 + byte, and n their counts. Contexts are shortened depth times. The shortest ones
+    predict by their own counts, or as root says, which has the shape of the result. A context without counts leaves the
+    decision to the next shorter one.
+    """
+    chances = np.empty((8, len(keys)))
     for bit in range(8):
-        halves = counts.reshape(len(counts), 2 << bit, -1).sum(2, dtype=np.float64)
-        width = 128 >> bit
-        for node in range(1 << bit):
-            zeros, ones = halves[:, 2 * node], halves[:, 2 * node + 1]
-            levels = []
-            for _ in range(DEPTH + 1):
-                estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
-                levels.append((estimate, (ones + 0.5) / (zeros + ones + 1)))
-                if len(zeros) > 1:  # forget the oldest byte
-                    zeros, ones = (v.reshape(children, -1).sum(0) for v in (zeros, ones))
-            weighted, chance = levels[0]
-            for estimate, own in levels[1:]:
-                split = weighted.reshape(children, -1).sum(0)
+        one = (keys >> (7 - bit) & 1).astype(bool)
+        nodes, first, at = np.unique(keys >> (8 - bit), return_index=True, return_inverse=True)
+        total, ones = np.bincount(at, n, len(nodes)), np.bincount(at, n * one, len(nodes))
+        path = np.arange(len(nodes))
+        weighted = chance = seen = None
+        for level in range(depth + 1):
+            if level:  # forget the oldest byte
+                shorter = nodes >> (CONTEXT_BITS + bit) << bit | nodes & ((1 << bit) - 1)
+                nodes, up = np.unique(shorter, return_inverse=True)
+                total, ones, split = (np.bincount(up, v, len(nodes)) for v in (total, ones, weighted))
+                path = up[path]
+            estimate = _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
+            own = ((ones + 0.5) / (total + 1))[path]
+            if level == depth and root is not None:
+                own = np.where(one, root[bit], 1 - root[bit])[first]
+            if level:
                 weighted = np.logaddexp(estimate, split) - np.log(2)
-                stay = np.exp(estimate - np.log(2) - weighted)
-                # The newest byte is in the low bits of a context, so shorter contexts repeat along the full ones.
-                longer = len(chance) // len(own)
-                chance = np.tile(stay * own, longer) + np.tile(1 - stay, longer) * chance
-            low = 2 * node * width
-            table[:, low : low + width] += np.log10(1 - chance)[:, None]
-            table[:, low + width : low + 2 * width] += np.log10(chance)[:, None]
-    return table
-
-
-def _score(words: np.ndarray, logs: np.ndarray, table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text a row with its sums so far, and a row for each distinct word whose count is still to be joined."""
-    names = ["row", "doc_id", "key", "times", "n_tokens", "n_known", "frequent", "n_bytes", "score"]
-    flat = table.reshape(-1)
+                stay = np.exp(estimate - np.log(2) - weighted)[path]
+                chance = np.where(seen, stay * own + (1 - stay) * chance, own)
+            else:
+                weighted, chance = estimate, own
+            seen = (total > 0)[path]
+        chances[bit] = np.where(one, chance[at], 1 - chance[at])
+    return chances
+
+
+def _step_model(steps: DataFrame) -> DataFrame:
+    """log10 probability (value) of each byte in its context, from their counts (key, n)."""
+    deeper = CONTEXT_BITS * (DEPTH - TOP)
+    top = F.shiftright("key", 8 + deeper)
+    short = steps.groupBy((top * 256 + F.col("key").bitwiseAND(255)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(256 << CONTEXT_BITS * TOP)
+    counts[short["key"].to_numpy()] = short["n"].to_numpy()
+    tree = context_tree(np.arange(len(counts)), counts, TOP).astype(np.float32)
+    roots = steps.sparkSession.sparkContext.broadcast(tree)
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+        root = roots.value[:, (keys >> (8 + deeper)) << 8 | keys & 255].astype(float)
+        value = np.log10(context_tree(keys, n, DEPTH - TOP, root)).sum(0)
+        return pa.table({"key": keys, "n": n, "value": value})
+
+    # A group has one row for each byte after each run of five that ends in the same two, however often they occur.
+    return steps.groupBy(top.alias("top")).applyInArrow(weigh, "key long, n long, value double")
+
+
+def _frequent(model: DataFrame, limit: int) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame]:
+    """The most frequent rows, at most limit, as arrays of sorted keys and their values; and all other rows."""
+    sizes = model.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toArrow()
+    reach = np.flatnonzero(np.cumsum(sizes["rows"].to_numpy()) <= limit)
+    least = sizes["n"][int(reach[-1])].as_py() if len(reach) else 1 << 62
+    rows = model.where(F.col("n") >= least).select("key", "value").toArrow()
+    keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return (keys[order], rows["value"].to_numpy()[order]), model.where(F.col("n") < least)
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(whether each key is in the table, its value or 0)."""
+    own, values = table
+    if not len(own):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+    known = own[place] == keys
+    return known, np.where(known, values[place], 0.0)
+
+
+_SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "frequent": pa.float64(), "n_bytes": pa.int64(), "score": pa.float64()}
+
+
+def _score(words: tuple, steps: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text a row with its sums so far, and a row for each distinct key whose value is still to be joined."""
+    names = ["row", "doc_id", "word", "key", "times", *_SUMS]
+
+    def missing(of_word: bool, rows: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if len(keys):
+            order = np.lexsort((keys, rows))
+            rows, keys = rows[order], keys[order]
+            first = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (keys[1:] != keys[:-1])])
+            times = np.diff(np.r_[first, len(keys)])
+            columns = [pa.array(rows[first]), pa.nulls(len(first), batch["doc_id"].type), pa.array(np.full(len(first), of_word))]
+            columns += [pa.array(keys[first].view(np.int64)), pa.array(times), *(pa.nulls(len(first), t) for t in _SUMS.values())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
     for batch in batches:
         rows = batch["row"].to_numpy()
         n = len(rows)
-        n_tokens, n_known, frequent, n_bytes, score = (np.zeros(n, t) for t in (np.int64, np.int64, float, np.int64, float))
+        n_tokens, n_known, frequent, n_bytes, score = (np.zeros(n, t.to_pandas_dtype()) for t in _SUMS.values())
         for part in hashed_words(batch["text"], WHITE_SPACE):
             own = slice(part.first, part.first + len(part.counts))
             text = part.text_of_word()
-            place = np.minimum(np.searchsorted(words, part.hashes), max(len(words) - 1, 0))
-            known = words[place] == part.hashes if len(words) else np.zeros(len(text), bool)
+            known, values = _look_up(words, part.hashes)
             n_tokens[own] = part.counts + 1
             n_known[own] = np.bincount(text[known], minlength=len(part.counts))
-            frequent[own] = np.bincount(text[known], logs[place[known]], len(part.counts))
-            if not known.all():
-                text, hashes = text[~known], part.hashes[~known]
-                order = np.lexsort((hashes, text))
-                text, hashes = text[order], hashes[order]
-                first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])
-                times = np.diff(np.r_[first, len(text)])
-                columns = [pa.array(rows[part.first + text[first]]), pa.nulls(len(first), batch["doc_id"].type)]
-                columns += [pa.array(hashes[first].view(np.int64)), pa.array(times)]
-                columns += [pa.nulls(len(first), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            frequent[own] = np.bincount(text, values, len(part.counts))
+            yield from missing(True, rows[part.first + text[~known]], part.hashes[~known])
         for first, keys, bounds in _steps(batch["text"]):
             own = slice(first, first + len(bounds) - 1)
-            score[own] = np.add.reduceat(flat[keys], bounds[:-1], dtype=float)
+            known, values = _look_up(steps, keys.view(np.uint64))
+            score[own] = np.add.reduceat(values, bounds[:-1])
             n_bytes[own] = np.diff(bounds)
+            if not known.all():
+                yield from missing(False, np.repeat(rows[own], n_bytes[own])[~known], keys[~known])
         # The key of such a row only spreads the rows evenly.
-        columns = [batch["row"], batch["doc_id"], pa.array(mix(rows.astype(np.uint64)).view(np.int64)), pa.nulls(n, pa.int64())]
-        yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (n_tokens, n_known, frequent, n_bytes, score))], names)
+        columns = [batch["row"], batch["doc_id"], pa.nulls(n, pa.bool_()), pa.array(mix(rows.astype(np.uint64)).view(np.int64))]
+        columns += [pa.nulls(n, pa.int64()), *map(pa.array, (n_tokens, n_known, frequent, n_bytes, score))]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame,
+    training: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    frequent_words: int = FREQUENT_WORDS,
+    frequent_steps: int = FREQUENT_STEPS,
 ) -> DataFrame:
     """Score every text with models learned from the rows where training is true.
 
@@ -157,49 +250,45 @@ def score_texts(
     of the bytes and the end by context-tree weighting) and bits_per_byte. A null text is empty: it has only its end.
     Without training rows every byte has a chance of 1/256. Rows that repeat an id are scored on their own.
     """
-    sc = docs.sparkSession.sparkContext
     text = F.col(text_col).alias("text")
     counts = (
-        docs.where(training)
-        .select(text)
+        docs.select(text, F.coalesce(training, F.lit(False)).alias("training"))
         .mapInArrow(_count, "word boolean, key long, n long")
         .groupBy("word", "key")
         .agg(F.sum("n").alias("n"))
         .transform(checkpointed)
     )
-    words = counts.where("word").select("key", "n")
-    # Histogram of the counts: the lowest count that at most frequent_words words reach.
-    sizes = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
-    n, size = (sizes[c].to_numpy() for c in ("n", "words"))
-    total, distinct = int((n * size).sum()), int(size.sum())
-    reach = np.flatnonzero(np.cumsum(size) <= frequent_words)
-    least = int(n[reach[-1]]) if len(reach) else 1 << 62
-    frequent = words.where(F.col("n") >= least).toArrow()
-    order = np.argsort(keys := frequent["key"].to_numpy().astype(np.int64).view(np.uint64))
-    end = words.where(F.col("key") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    steps = counts.where(~F.col("word")).select("key", "n").toArrow()
-    in_context = np.zeros(CONTEXTS * 256, np.int64)
-    in_context[steps["key"].to_numpy()] = steps["n"].to_numpy()
-    table = context_tree(in_context.reshape(CONTEXTS, 256))
-    model = sc.broadcast((keys[order], np.log10(frequent["n"].to_numpy()[order] + 1.0), table))
+    words = counts.where("word").select("key", "n", F.log10(F.col("n") + 1).alias("value"))
+    is_end = F.col("key") == END_WORD
+    total, distinct, end = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))
+    ).first()
+    steps = _step_model(counts.where(~F.col("word")).select("key", "n")).transform(checkpointed)
+    (known_words, rare_words), (known_steps, rare_steps) = _frequent(words, frequent_words), _frequent(steps, frequent_steps)
+    model = docs.sparkSession.sparkContext.broadcast((known_words, known_steps))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text)
     kind = rows.schema["doc_id"].dataType.simpleString()
     sums = "times long, n_tokens long, n_known long, frequent double, n_bytes long, score double"
-    scored = rows.mapInArrow(lambda batches: _score(*model.value, batches), f"row long, doc_id {kind}, key long, {sums}")
-    rare = words.where(F.col("n") < least).select("key", F.col("n").alias("seen"))
-    joined = scored.join(rare, "key", "left").withColumn("seen", F.when(F.col("times").isNotNull(), F.col("seen")))
+    scored = rows.mapInArrow(lambda batches: _score(*model.value, batches), f"row long, doc_id {kind}, word boolean, key long, {sums}")
+    rare = rare_words.withColumn("word", F.lit(True)).unionByName(rare_steps.withColumn("word", F.lit(False))).drop("n")
+    joined = scored.join(rare, ["word", "key"], "left")
+
+    def late(of_word: bool, what: Column) -> Column:
+        found = F.col("value").isNotNull() & (F.col("word") == of_word)
+        return F.coalesce(F.sum(F.when(found, what)), F.lit(0))
+
+    value = F.col("times") * F.col("value")
     return (
         joined.groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.coalesce(F.sum(F.when(F.col("seen") > 0, F.col("times"))), F.lit(0)) + int(end > 0)).alias("n_known"),
-            F.lit(total).alias("train_tokens"),
-            (F.max("frequent") + F.coalesce(F.sum(F.col("times") * F.log10(F.col("seen") + 1)), F.lit(0.0))).alias("logs"),
+            (F.max("n_known") + late(True, F.col("times")) + int(end > 0)).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.max("frequent") + late(True, value)).alias("logs"),
             F.max("n_bytes").alias("n_bytes"),
-            F.max("score").alias("score"),
+            (F.max("score") + late(False, value)).alias("score"),
         )
         .select(
             "row",
