@@ -188,9 +188,10 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np
     own, values = table
     if not len(own):
         return np.zeros(len(keys), bool), np.zeros(len(keys))
-    place = np.minimum(np.searchsorted(own, keys), len(own) - 1)
-    known = own[place] == keys
-    return known, np.where(known, values[place], 0.0)
+    distinct, at = np.unique(keys, return_inverse=True)  # sorted keys are found several times faster
+    place = np.minimum(np.searchsorted(own, distinct), len(own) - 1)
+    known = own[place] == distinct
+    return known[at], np.where(known, values[place], 0.0)[at]
 
 
 _SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "frequent": pa.float64(), "n_bytes": pa.int64(), "score": pa.float64()}
