@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 THRESHOLD = 0.2
+# How much more a path counts that leads through an article or main element. Teaser cards are articles too.
+ARTICLE_BONUS = 1.5
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S
@@ -57,15 +59,15 @@ _REGIONS = frozenset("article main section div td body html".split())
 class Block:
     path: str
     region: int
-    article: bool
+    article: int  # number of the outermost article or main element around it, 0 outside
     text: str
 
 
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without those in menus, forms, scripts and other side matter."""
     blocks: list[Block] = []
-    # Open block elements: tag, path, number of the region, inside an article, inside side matter, inline side matter.
-    stack = [("", "", 0, False, False)]
+    # Open block elements: tag, path, number of the region, number of the article, inside side matter.
+    stack = [("", "", 0, 0, False)]
     pieces: list[str] = []
     region = 0
 
@@ -110,10 +112,12 @@ def page_blocks(page: str) -> list[Block]:
         while stack[-1][0] in _ENDS[tag]:
             stack.pop()
         _, path, number, article, side = stack[-1]
-        if tag in _REGIONS and not article:
+        if tag in _REGIONS and not (article and tag == "td"):  # the tables of an article hold data, not the layout
             region += 1
             number = region
-        stack.append((tag, f"{path}/{tag}", number, article or tag in ("article", "main"), side or aside))
+        if tag in ("article", "main"):
+            article = article or region
+        stack.append((tag, f"{path}/{tag}", number, article, side or aside))
     pieces.append(page[at:])
     flush()
     return blocks
@@ -122,18 +126,20 @@ def page_blocks(page: str) -> list[Block]:
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article of a page, one line per block; empty if the page has none."""
     blocks = page_blocks(page)
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
     if not blocks:
         return ""
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for b in blocks:
         totals[b.path] += (len(b.text), len(_PUNCTUATION.findall(b.text)), 1)
-    # Text and punctuation per block of the path, fused and smoothed over neighbouring blocks.
+    # Text and punctuation per block of the path, fused and smoothed over neighbouring blocks of the same article.
     ratio = {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in totals.items()}
-    scores = np.array([ratio[b.path] for b in blocks])
-    kernel = np.array([0.25, 0.5, 0.25])
-    smooth = np.convolve(np.pad(scores, 1, mode="edge"), kernel, "valid")
+    scores = np.array([ratio[b.path] * (ARTICLE_BONUS if b.article else 1) for b in blocks])
+    articles = np.array([b.article for b in blocks])
+    same = articles[1:] == articles[:-1]
+    before, after = scores.copy(), scores.copy()
+    before[1:][same] = scores[:-1][same]
+    after[:-1][same] = scores[1:][same]
+    smooth = 0.25 * before + 0.5 * scores + 0.25 * after
     by_path: dict[str, list[float]] = defaultdict(list)
     for b, score in zip(blocks, smooth, strict=True):
         by_path[b.path].append(score)
