@@ -34,14 +34,19 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe template xmp svg math object select".split())
-# Elements that never belong to the article, and words in class, id or role that say the same.
+# Elements that never belong to the article, and whole class names, ids and roles that say the same.
 _ASIDE = frozenset("head nav header footer aside form fieldset button dialog menu".split()) | _RAW
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "widget ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area comments-section cookie-banner "
+    "cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup page-footer "
+    "primary-menu related-articles related-posts search-form share-buttons sharing-buttons site-footer site-header "
+    "site-navigation social-links social-share widget-area".split()
 )
+# Elements that may hold the article whatever they are called: their names describe the page, as in "no-sidebar".
+_NEVER_ASIDE = frozenset("html body main article".split())
 # A start tag on the left ends an open element on the right.
 _ENDS = defaultdict(frozenset) | {
     "li": frozenset(["li"]),
@@ -91,8 +96,9 @@ def page_blocks(page: str) -> list[Block]:
             pieces.append(" ")
             continue
         names = set()
-        if not closing and attributes:
-            names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        if not closing and attributes and tag not in _NEVER_ASIDE:
+            values = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attributes))
+            names = set(values.lower().replace("_", "-").split())
         aside = not closing and (tag in _ASIDE or bool(names & _ASIDE_NAMES) or bool(attributes and _HIDDEN.search(attributes)))
         if tag in _RAW:
             if not closing and not attributes.rstrip().endswith("/"):
