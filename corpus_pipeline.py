@@ -32,9 +32,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and all without words."""
     groups = similarity.near_duplicates(docs)
-    first = groups.groupBy("component_id").agg(F.min("row").alias("row"))
-    alone = groups.where("n_shingles = 0").select("row")
-    return _kept(docs, first.select("row").union(alone).distinct())
+    first = groups.where("group_id is not null").groupBy("group_id").agg(F.min("row").alias("row"))
+    alone = groups.where("group_id is null").select("row")
+    return _kept(docs, first.select("row").union(alone))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
