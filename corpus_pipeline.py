@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents left so far and the folder of the source tables, and returns the documents
 that it keeps, with their columns; the last one returns packed pieces. `run` writes each stage and reads it again, so a
-job that stops can go on from the last table.
+job that stops can go on from the last table. The first stage adds a column of row numbers, so that they are stored with
+its documents and the stages after it all mean the same rows by them.
 """
 
 from __future__ import annotations
@@ -14,32 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import credentials, dedup, packing, quality, similarity
-from tillroll.session import work_dir
+from tillroll.session import numbered, work_dir
+
+ROW = "_row"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the others."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = quality.score_quality(docs, quality.train_quality_model(docs, labels))
-    return scored.where(F.col("quality_score") >= 0.5).select(docs.columns)
+    return scored.where(F.col("quality_score") >= 0.5).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of those with equal texts."""
-    return _kept(docs, dedup.deduplicate(docs, f"text_digests_{uuid4().hex}", "first").where("kept"))
+    rows = _numbered(docs)
+    found = dedup.deduplicate(rows, f"text_digests_{uuid4().hex}", "first", row_col=ROW)
+    return _kept(rows, found.where("kept")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and all without words."""
-    groups = similarity.near_duplicates(docs)
+    rows = _numbered(docs)
+    groups = similarity.near_duplicates(rows, row_col=ROW)
     first = groups.where("group_id is not null").groupBy("group_id").agg(F.min("row").alias("row"))
     alone = groups.where("group_id is null").select("row")
-    return _kept(docs, first.select("row").union(alone))
+    return _kept(rows, first.select("row").union(alone)).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark; documents without secrets pass unchanged."""
-    return credentials.mask_secrets(docs)
+    return credentials.mask_secrets(docs, row_col=ROW if ROW in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +53,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs if ROW in docs.columns else numbered(docs, ROW)
+
+
 def _kept(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(rows.select(F.col("row").alias("_row")).hint("shuffle_hash"), "_row", "left_semi").drop("_row")
+    return docs.join(rows.select(F.col("row").alias(ROW)).hint("shuffle_hash"), ROW, "left_semi")
 
 
 STAGES = [

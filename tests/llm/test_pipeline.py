@@ -1,10 +1,37 @@
 """The corpus pipeline on small documents."""
 
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tillroll.llm import credentials, pieces, similarity
 
 SCHEMA = "doc_id long, text string"
 
 
+@pytest.fixture
+def renumbered(spark, monkeypatch):
+    """Row numbers that differ in each pass, as when a table is split anew between two of them."""
+    place = F.monotonically_increasing_id
+    monkeypatch.setattr(F, "monotonically_increasing_id", lambda: place() + F.unix_micros(F.now()))
+
+
+def test_documents_keep_their_results_when_passes_number_rows_differently(spark, renumbered):
+    long = " ".join(f"word{i}" for i in range(60))
+    # The key is made up for the test.
+    texts = [long, long + " end", "a text of its own", "password = abcdef123", "x " * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    groups = {r.doc_id: r.component_id for r in similarity.near_duplicates(docs).collect()}
+    assert groups == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} in ({0, 2, 3, 4}, {1, 2, 3, 4})
+    assert {r.doc_id: r.text for r in credentials.mask_secrets(docs).collect()}[3] == "[secret]"
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(docs, model, chunk_chars=500).collect()
+    assert sorted(r.doc_id for r in encoded) == [0, 1, 2, 3, 4] and len({r.row for r in encoded}) == 5
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     long = " ".join(f"word{i}" for i in range(60))
     texts = ["one text of its own", "another text, without an id", long, long + " end", "", None]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpointed
+from tillroll.session import checkpointed, numbered
 
 SCOPE_CHARS = 400
 
@@ -74,7 +74,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope_chars: int = SCOPE_CHARS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    scope_chars: int = SCOPE_CHARS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Secret spans of every document.
 
@@ -84,11 +88,10 @@ def find_secrets(
 
     Returns row (unique), doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the strong spans) and secrets, an
     array of (start, kind number in KINDS, end) in code points, in text order. A null text is empty. Rows that repeat an
-    id are scanned on their own.
+    id are scanned on their own. row_col names a stored column of unique numbers to use as row.
     """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")
-    )
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = docs.select(row.alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS[:BASE_KINDS])
     scanned = rows.mapInArrow(_scan, f"row long, doc_id {kind}, {counts}, base_sha256 string, parts {PARTS}")
@@ -131,15 +134,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("spans", described("secrets")).drop("row", "secrets")
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, text_col: str = "text", mark: str = "[secret]", row_col: str | None = None
+) -> DataFrame:
     """The documents with each secret span of their texts replaced by a mark, and n_chars, if there, counted again.
 
-    Overlapping spans are replaced as one. Texts without secrets, null ones included, stay as they are.
+    Overlapping spans are replaced as one. Texts without secrets, null ones included, stay as they are. row_col names a
+    stored column of unique numbers; without one, the documents are numbered and stored first.
     """
-    row = F.monotonically_increasing_id()
-    found = find_secrets(docs.select(F.lit(0).alias("doc_id"), text_col), text_col=text_col)
-    spans = found.where(F.size("secrets") > 0).select(F.col("row").alias("_row"), F.col("secrets").alias("_spans"))
-    joined = docs.withColumn("_row", row).join(spans.hint("shuffle_hash"), "_row", "left").drop("_row")
+    rows = docs.withColumn("_place", F.col(row_col)) if row_col else numbered(docs, "_place")
+    found = find_secrets(rows.select(F.lit(0).alias("doc_id"), text_col, "_place"), text_col=text_col, row_col="_place")
+    spans = found.where(F.size("secrets") > 0).select(F.col("row").alias("_place"), F.col("secrets").alias("_spans"))
+    joined = rows.join(spans.hint("shuffle_hash"), "_place", "left").drop("_place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,11 +18,13 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 BUCKETS = 64
 
 
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_digests(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """row (unique), doc_id, n_chars and the SHA-256 digest of each text without its white space. Null is empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         F.col(id_col).alias("doc_id"),
         F.char_length(text).cast("long").alias("n_chars"),
         F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
@@ -30,17 +32,24 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def deduplicate(
-    docs: DataFrame, index: str, batch: str, id_col: str = "doc_id", text_col: str = "text", buckets: int = BUCKETS
+    docs: DataFrame,
+    index: str,
+    batch: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    buckets: int = BUCKETS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Decide which documents of a batch stay, and add their digests to the index table.
 
     A text already in the index from another batch drops all its copies. Otherwise the longest original stays, then the
     smallest id (null last), then the first row. Returns one row per document: row, doc_id, keep_id (id of the document
     that stays), group_size (equal texts in this batch), kept, text_sha256. Running a batch again under its name gives
-    the same decisions and adds nothing, so a job that failed half-way can be repeated.
+    the same decisions and adds nothing, so a job that failed half-way can be repeated. row_col names a stored column of
+    unique numbers to use as row.
     """
     spark = docs.sparkSession
-    rows = text_digests(docs, id_col, text_col).transform(checkpointed)
+    rows = text_digests(docs, id_col, text_col, row_col).transform(checkpointed)
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")
     groups = rows.groupBy("digest").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
     fresh = groups.select("digest", "best.doc_id", "best.row", F.lit(batch).alias("batch"))

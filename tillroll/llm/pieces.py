@@ -230,9 +230,11 @@ def encode_texts(
     with open(model_path, "rb") as file:
         model = file.read()
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    giant = F.char_length("text") > chunk_chars
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text)
+    # Giant and other texts are read in separate passes, which may number them differently: odd and even never meet.
+    rows = rows.withColumn("row", 2 * F.col("row") + giant.cast("long"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    giant = F.char_length("text") > chunk_chars
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = SentencePieceProcessor(model_proto=model).encode
@@ -246,7 +248,7 @@ def encode_texts(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
-            for row, text in zip(batch["row"].to_pylist(), batch["text"], strict=True):
+            for place, (row, text) in enumerate(zip(batch["row"].to_pylist(), batch["text"], strict=True)):
                 text = pieces.model.normalize(text.as_py())
                 chunks = []
                 for k, at in enumerate(range(0, len(text), chunk_chars)):
@@ -254,12 +256,13 @@ def encode_texts(
                     around = text[first : stop + pieces.longest]
                     chunks.append((row, k, around, at - first, stop - first, stop == len(text)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*chunks, strict=True), _CHUNK_TYPES, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "chunk", "text", "start", "stop", "last"])
+                doc_id = batch["doc_id"].take(pa.array([place] * len(chunks)))
+                yield pa.RecordBatch.from_arrays([*columns, doc_id], ["row", "chunk", "text", "start", "stop", "last", "doc_id"])
 
     short = rows.where(~giant).mapInArrow(whole, f"row long, doc_id {kind}, ids array<int>, chunks int")
     giants = rows.where(giant)
-    chunks = giants.select("row", "text").mapInArrow(cut, _CHUNK).repartition("row", "chunk").transform(checkpointed)
-    return short.union(giants.select("row", "doc_id").join(_encode_chunks(chunks, model), "row"))
+    chunks = giants.mapInArrow(cut, f"{_CHUNK}, doc_id {kind}").repartition("row", "chunk").transform(checkpointed)
+    return short.union(chunks.where("chunk = 0").select("row", "doc_id").join(_encode_chunks(chunks, model), "row"))
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +60,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The rows stored once in the checkpoint folder, so that every later use reads the same ones."""
     work_dir(df.sparkSession)  # sets a folder for local sessions without one
     return df.checkpoint()
+
+
+def numbered(docs: DataFrame, column: str) -> DataFrame:
+    """The rows with a column of unique numbers, written once to the checkpoint folder and read from there.
+
+    Numbers made anew by each pass depend on how the source is split, which can change while a job runs.
+    """
+    spark = docs.sparkSession
+    rows = docs.withColumn(column, F.monotonically_increasing_id())
+    path = work_dir(spark, f"rows-{uuid4().hex}")
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
