@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import NOT_ALPHANUMERIC, gram_hashes, hashed_words
@@ -44,7 +44,7 @@ _NEAR = 2
 
 # Phrases that name a license wherever they stand, whole and in this order.
 PHRASES = {
-    "the mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
@@ -99,18 +99,32 @@ def template_grams(phrases: dict[str, str], notices: dict[str, list[str]], k: in
 
 
 def _marks_near(hashes: np.ndarray, text: np.ndarray, marks: dict[int, int]) -> np.ndarray:
-    """For the run of words from each place, the marks in it and up to _NEAR words from it in the same text, as bits."""
+    """For the run of words from each place, the marks in it, and those of each of _NEAR words on both sides in the same text.
+
+    The marks of one word are len(MARKS) bits: first those of the run, then of the words before it, then of those after it.
+    """
     near = np.zeros(len(hashes), np.int64)
     at = np.flatnonzero(np.isin(hashes, np.array(list(marks), np.uint64)))
     bits = np.array([marks[h] for h in hashes[at].tolist()], np.int64)
-    for shift in range(1 - GRAM - _NEAR, _NEAR + 1):
-        place = at + shift
+    for shift in range(-_NEAR, GRAM + _NEAR):
+        place = at - shift
         inside = (place >= 0) & (place < len(near))
         inside[inside] = text[place[inside]] == text[at[inside]]
-        near[place[inside]] |= bits[inside]
+        word = -shift if shift < 0 else 0 if shift < GRAM else _NEAR + shift - GRAM + 1
+        near[place[inside]] |= bits[inside] << len(MARKS) * word
     return near
 
 
+def _marks_that_count() -> Column:
+    """The marks of a run, and of words beside it as far as its template goes on there; what stands outside doesn't count."""
+    word = [F.shiftright("marks", len(MARKS) * i).bitwiseAND((1 << len(MARKS)) - 1) for i in range(2 * _NEAR + 1)]
+    found = word[0]
+    for i in range(1, _NEAR + 1):
+        found = found.bitwiseOR(F.when(F.col("at") >= i, word[i]).otherwise(0))
+        found = found.bitwiseOR(F.when(F.col("at") + i < F.col("grams"), word[_NEAR + i]).otherwise(0))
+    return found
+
+
 def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text a row with its number of words, and a row for each run of words with its place and hash."""
     names = ["row", "doc_id", "n_words", "place", "gram", "marks"]
@@ -173,7 +187,7 @@ def find_licenses(
     hits = (
         grams.join(F.broadcast(templates), "gram", "left")
         .where(F.col("template").isNotNull() | F.col("n_words").isNotNull())
-        .withColumn("diagonal", F.col("place") - F.col("at"))
+        .select("*", (F.col("place") - F.col("at")).alias("diagonal"), _marks_that_count().alias("near"))
         .transform(checkpointed)
     )
     texts = hits.where(F.col("n_words").isNotNull()).select("row", "doc_id", "n_words")
@@ -181,7 +195,7 @@ def find_licenses(
     votes = (
         hits.where(F.col("template").isNotNull())
         .groupBy("row", "template", "diagonal", "label", "phrase", "grams", "needed", "checked")
-        .agg(F.count("*").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"), F.bit_or("marks").alias("marks"))
+        .agg(F.count("*").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"), F.bit_or("near").alias("marks"))
     )
     # A phrase is whole on one diagonal or not there; the diagonals of a notice join their neighbours.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
