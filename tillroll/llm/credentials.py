@@ -27,12 +27,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak parts: 32 or more characters in one run; a named account; an address of a service.
 _RANDOM = re.compile(r"[A-Za-z0-9+/_-]{32,}")
+# Words and numbers in a row, as in the path of a file or a headline made into one.
+_WORDS = re.compile(r"[+/_-]*(?:(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*|[0-9]+)(?:[+/_-]+|\Z))+")
 _ACCOUNT = re.compile(r"""(?:client_?id|account_?id|user_?name|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{4,})""", re.I | re.A)
 _ADDRESS = re.compile(r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s\"'<>]+", re.A)
 
 KINDS = ["assign", "access", "hex", "secret", "account", "address"]
 BASE_KINDS = 3
-PARTS = "array<struct<start:long,kind:int,end:long>>"
+PARTS = "array<struct<start:long,kind:int,end:long,apart:boolean>>"
 
 
 def _spans(text: str) -> list[tuple[int, int, int]]:
@@ -42,13 +44,23 @@ def _spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _RANDOM.finditer(text):
         kinds = [any(c.isupper() for c in m[0]), any(c.islower() for c in m[0]), any(c.isdigit() for c in m[0])]
-        if all(kinds) and len(set(m[0])) >= 12:
+        if all(kinds) and len(set(m[0])) >= 12 and not _WORDS.fullmatch(m[0]):
             found.append((m.start(), 3, m.end()))
     found += [(m.start(), 4, m.end()) for m in _ACCOUNT.finditer(text)]
     found += [(m.start(), 5, m.end()) for m in _ADDRESS.finditer(text)]
     return sorted(found)
 
 
+def _apart(spans: list[tuple[int, int, int]]) -> list[bool]:
+    """Whether each span, in text order, lies outside of all addresses but itself. A part of an address completes nothing."""
+    end, apart = 0, []
+    for start, kind, stop in spans:
+        apart.append(start >= end)
+        if KINDS[kind] == "address":
+            end = max(end, stop)
+    return apart
+
+
 def _described(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -68,8 +80,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind in range(BASE_KINDS):
             columns[f"n_{KINDS[kind]}"] = pa.array([sum(x[1] == kind for x in own) for own in base], pa.int64())
         columns["base_sha256"] = pa.array([hashlib.sha256(_described(own).encode()).hexdigest() for own in base])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-        columns["parts"] = pa.array([[dict(zip(("start", "kind", "end"), x, strict=True)) for x in own] for own in spans], kind)
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("apart", pa.bool_())]))
+        names = ("start", "kind", "end", "apart")
+        parts = [[dict(zip(names, (*x, apart), strict=True)) for x, apart in zip(own, _apart(own), strict=True)] for own in spans]
+        columns["parts"] = pa.array(parts, kind)
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -83,7 +97,8 @@ def find_secrets(
     """Secret spans of every document.
 
     Strong spans (assign, access, hex) always count. Weak ones count when a complementary part starts within scope_chars
-    of them in the same text: a random-looking secret beside an account, access key or address, and the reverse. Each
+    of them in the same text: a random-looking secret beside an account, access key or address, and the reverse. A part of
+    an address completes neither this address nor another part. Each
     part looks only at its nearest neighbours in text order, so a text full of parts costs no more than sorting them.
 
     Returns row (unique), doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the strong spans) and secrets, an
@@ -99,8 +114,8 @@ def find_secrets(
 
     parts = scanned.where(F.exists("parts", lambda p: p["kind"] >= BASE_KINDS)).select("row", F.inline("parts"))
     # What a part can complete: a key (assigned, hexadecimal or random) and a place to use it.
-    key = F.when(F.col("kind").isin(0, 2, 3), F.col("start"))
-    place = F.when(F.col("kind").isin(1, 4, 5), F.col("start"))
+    key = F.when(F.col("apart") & F.col("kind").isin(0, 2, 3), F.col("start"))
+    place = F.when(F.col("apart") & F.col("kind").isin(1, 4, 5), F.col("start"))
     before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
     other = {
@@ -110,11 +125,17 @@ def find_secrets(
     }
     linked = (
         parts.withColumns(other)
-        .where((F.col("kind") < BASE_KINDS) | F.when(F.col("kind") == 3, F.col("near_place")).otherwise(F.col("near_key")))
+        .where(
+            (F.col("kind") < BASE_KINDS)
+            | F.col("apart") & F.when(F.col("kind") == 3, F.col("near_place")).otherwise(F.col("near_key"))
+        )
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("linked"))
     )
-    strong = F.filter("parts", lambda p: p["kind"] < BASE_KINDS)
+    strong = F.transform(
+        F.filter("parts", lambda p: p["kind"] < BASE_KINDS),
+        lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")),
+    )
     return scanned.join(linked, "row", "left").select(
         *[c for c in scanned.columns if c != "parts"], F.coalesce("linked", strong).alias("secrets")
     )
