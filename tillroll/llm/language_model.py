@@ -22,8 +22,8 @@ from tillroll.session import checkpointed
 DEPTH = 5
 # Contexts of so many bytes make a first tree; below each of them hangs a tree of the longer contexts.
 TOP = 2
-# A context keeps six bits of each byte, which tell apart all but rare punctuation and the bytes of other alphabets.
-CONTEXT_BITS = 6
+# A context holds whole bytes.
+CONTEXT_BITS = 8
 # A byte that UTF-8 never uses ends each text, and stands before it.
 END = 0xFF
 # At most so many of the most frequent words, and of bytes in context, are at hand while scoring; the others are joined.
@@ -33,20 +33,6 @@ _FLUSH = 1 << 23
 END_WORD = 0
 
 
-def _byte_classes() -> np.ndarray:
-    classes = np.full(256, 61, np.int64)  # rare punctuation and control characters
-    classes[0x61:0x7B] = np.arange(1, 27)
-    classes[0x20:0x41] = np.arange(27, 60)
-    classes[0x0A] = 60
-    classes[0x80:0xC0] = 62
-    classes[0xC0:] = 63
-    classes[END] = 0
-    return classes
-
-
-CLASSES = _byte_classes()
-
-
 def _steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of the first text, context * 256 + byte for each byte and end, bounds of each text in them).
 
@@ -61,10 +47,10 @@ def _steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             inside[starts - DEPTH + k] = False
         padded[inside] = LOWER[data]
         inside[starts[1:] - DEPTH] = True  # the end counts, the rest of the padding doesn't
-        classes = CLASSES[padded]
         key = padded.astype(np.int64)
+        newest = key.copy()
         for k in range(1, DEPTH + 1):
-            key[k:] |= classes[:-k] << (8 + CONTEXT_BITS * (DEPTH - k))
+            key[k:] |= newest[:-k] << (8 + CONTEXT_BITS * (DEPTH - k))
         yield first, key[inside], bounds + np.arange(n + 1)
 
 
@@ -156,15 +142,17 @@ def _step_model(steps: DataFrame) -> DataFrame:
     """log10 probability (value) of each byte in its context, from their counts (key, n)."""
     deeper = CONTEXT_BITS * (DEPTH - TOP)
     top = F.shiftright("key", 8 + deeper)
+    # One row for each three bytes in a row that any text has: 2**24 at the very most, and a small part of that in UTF-8.
     short = steps.groupBy((top * 256 + F.col("key").bitwiseAND(255)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(256 << CONTEXT_BITS * TOP)
-    counts[short["key"].to_numpy()] = short["n"].to_numpy()
-    tree = context_tree(np.arange(len(counts)), counts, TOP).astype(np.float32)
-    roots = steps.sparkSession.sparkContext.broadcast(tree)
+    short = short.sort_by("key")
+    short_keys = short["key"].to_numpy()
+    tree = context_tree(short_keys, short["n"].to_numpy(), TOP).astype(np.float32)
+    roots = steps.sparkSession.sparkContext.broadcast((short_keys, tree))
 
     def weigh(rows: pa.Table) -> pa.Table:
         keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-        root = roots.value[:, (keys >> (8 + deeper)) << 8 | keys & 255].astype(float)
+        known, chances = roots.value
+        root = chances[:, np.searchsorted(known, (keys >> (8 + deeper)) << 8 | keys & 255)].astype(float)
         value = np.log10(context_tree(keys, n, DEPTH - TOP, root)).sum(0)
         return pa.table({"key": keys, "n": n, "value": value})
 
