@@ -1,8 +1,9 @@
 """Exact top-k search by inner product with M-trees.
 
-Vectors are dealt to shards around a fixed number of routing vectors, and each shard is paged: a page holds neighbouring
-vectors, its centre, its covering radius and the distance of its centre from the parent node. A query visits the pages of
-a shard best first and stops when the triangle inequality shows that no page left can hold a better vector.
+Vectors are dealt to shards around a fixed number of routing vectors, and each shard is a tree: inner nodes have children,
+pages have neighbouring vectors, and all have a centre, a covering radius and the distance of the centre from that of the
+parent. A query visits the nodes best first and stops when the triangle inequality shows that none left can hold a better
+vector.
 
 A largest inner product becomes a smallest distance by one more component that brings all vectors of a shard to the same
 length (the query has 0 there).
@@ -22,23 +23,19 @@ from tillroll.session import checkpointed
 ROUTES = 64
 SHARD_ROWS = 50_000
 PAGE_ROWS = 256
+FANOUT = 16
 QUERY_BLOCK = 1024
-_LARGEST = 1 << 26
+_LIMIT = (1 << 63) - 1
 
 
 def quantised(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(vec_id, vec): each component x as floor(256 x), in a 64-bit integer.
+    """(vec_id, vec): each component x as floor(256 x), in a 64-bit integer (larger ones count as the largest).
 
-    Vectors that are null or hold null, NaN or infinite components are left out. Components are held to 2**26, so that
-    no inner product leaves 64 bits.
+    Vectors that are null or hold null, NaN or infinite components are left out.
     """
     usual = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(
-        vector_col,
-        lambda x: F.greatest(F.lit(-float(_LARGEST)), F.least(F.lit(float(_LARGEST)), x.cast("double") * 256)),
-    )
     return vectors.where(F.col(vector_col).isNotNull() & usual).select(
-        F.col(id_col).alias("vec_id"), F.transform(whole, lambda x: F.floor(x)).alias("vec")
+        F.col(id_col).alias("vec_id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * 256)).alias("vec")
     )
 
 
@@ -57,87 +54,116 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _pages(table: pa.Table) -> pa.Table:
-    """The M-tree of a shard: one row for each page."""
+    """The M-tree of a shard, one row for each node. Inner nodes have children, leaf pages have vectors."""
     ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vec"])
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     norms = (vectors.astype(float) ** 2).sum(1)
     lifted = np.hstack([vectors, np.sqrt(norms.max() - norms)[:, None]])
-    out = []
+    nodes: list[dict] = []
 
-    def split(rows: np.ndarray, parent: np.ndarray) -> None:
+    def grow(rows: np.ndarray, parent: int) -> None:
         """Deal the rows of a node to the nearest of a few of them, until they fit a page."""
-        node = lifted[rows].mean(0)
+        centre = lifted[rows].mean(0)
+        own = _distances(lifted[rows], centre[None])[:, 0]
+        above = np.frombuffer(nodes[parent]["centre"]) if nodes else centre
+        number = len(nodes)
+        node = {"node": number, "parent": parent, "centre": centre.tobytes(), "radius": float(own.max()), "length": float(norms.max())}
+        nodes.append(node | {"parent_distance": float(np.linalg.norm(centre - above)), "ids": None, "distances": None, "vectors": None})
         if len(rows) > PAGE_ROWS:
-            picks = lifted[rows[np.linspace(0, len(rows) - 1, 16).astype(int)]]
+            picks = lifted[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
             nearest = _distances(lifted[rows], np.unique(picks, axis=0)).argmin(1)
             groups = [rows[nearest == k] for k in np.unique(nearest)]
             if len(groups) == 1:  # copies of one vector
-                groups = np.array_split(rows, -(-len(rows) // PAGE_ROWS))
+                groups = np.array_split(rows, min(FANOUT, -(-len(rows) // PAGE_ROWS)))
             for group in groups:
-                split(group, node)
-            return
-        own = _distances(lifted[rows], node[None])[:, 0]
-        near = np.argsort(own, kind="stable")
-        rows, own = rows[near], own[near]
-        out.append(
-            {
-                "centre": node.tobytes(),
-                "parent": parent.tobytes(),
-                "parent_distance": float(np.linalg.norm(node - parent)),
-                "radius": float(own[-1]),
-                "length": float(norms.max()),
-                "ids": ids[rows].tobytes(),
-                "distances": own.tobytes(),
-                "vectors": vectors[rows].tobytes(),
-            }
-        )
+                grow(group, number)
+        else:
+            near = np.argsort(own, kind="stable")
+            page = {"ids": ids[rows[near]], "distances": own[near], "vectors": vectors[rows[near]]}
+            nodes[number] |= {name: values.tobytes() for name, values in page.items()}
 
-    split(np.arange(len(ids)), lifted.mean(0))
-    shard = pa.array(np.full(len(out), table["shard"][0].as_py()), pa.int32())
-    return pa.Table.from_pylist(out).add_column(0, "shard", shard)
+    grow(np.arange(len(ids)), 0)
+    shard = pa.array(np.full(len(nodes), table["shard"][0].as_py()), pa.int32())
+    columns = {name: pa.array([n[name] for n in nodes], kind) for name, kind in _NODE.items()}
+    return pa.table({"shard": shard, **columns})
 
 
+_NODE = {"node": pa.int32(), "parent": pa.int32(), "parent_distance": pa.float64(), "radius": pa.float64(), "length": pa.float64()}
+_NODE |= dict.fromkeys(["centre", "ids", "distances", "vectors"], pa.binary())
 _PAGE = (
-    "shard int, centre binary, parent binary, parent_distance double, radius double, length double, ids binary, "
+    "shard int, node int, parent int, parent_distance double, radius double, length double, centre binary, ids binary, "
     "distances binary, vectors binary"
 )
 
 
+class _Tree:
+    """The nodes of a shard's M-tree by number."""
+
+    def __init__(self, pages: pa.Table):
+        pages = pages.sort_by("node")
+        columns = {name: pages[name].to_pylist() for name in _NODE}
+        self.centres = np.array([np.frombuffer(c) for c in columns["centre"]])
+        self.width = self.centres.shape[1] - 1
+        self.radius, self.parent_distance = np.array(columns["radius"]), np.array(columns["parent_distance"])
+        self.length = columns["length"][0]
+        parents = np.array(columns["parent"])
+        parents[0] = -1
+        order = np.argsort(parents, kind="stable")
+        ends = np.searchsorted(parents[order], np.arange(len(parents) + 1))
+        self.children = [order[a:b] for a, b in zip(ends, ends[1:])]
+        self.ids = [None if x is None else np.frombuffer(x, np.int64) for x in columns["ids"]]
+        self.distances = [None if x is None else np.frombuffer(x) for x in columns["distances"]]
+        self.vectors = [None if x is None else np.frombuffer(x, np.int64).reshape(-1, self.width) for x in columns["vectors"]]
+
+
+def _products(vectors: np.ndarray, asked: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products. Where 64 bits might not hold them, Python's integers do, and the results stop at 64 bits."""
+    if largest < _LIMIT:
+        return vectors @ asked
+    exact = vectors.astype(object) @ asked.astype(object)
+    return np.array([max(-_LIMIT, min(_LIMIT, x)) for x in exact], np.int64)
+
+
 def _search(k: int, pages: pa.Table, queries: pa.Table) -> pa.Table:
-    """The k best vectors of one shard for each query of a block."""
-    columns = {c: pages[c].to_pylist() for c in pages.column_names}
-    centres = np.array([np.frombuffer(c) for c in columns["centre"]]).reshape(pages.num_rows, -1)
-    width = centres.shape[1] - 1 if pages.num_rows else 0
-    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vec"], width)[:, :width]
+    """The k best vectors of one shard for each query of a block, best nodes first.
+
+    `least` is a score that k vectors of other shards are known to reach; it bounds the search from its start.
+    """
     found = {"query_id": [], "vec_id": [], "score": []}
     if pages.num_rows and queries.num_rows:
-        ids = [np.frombuffer(x, np.int64) for x in columns["ids"]]
-        vectors = [np.frombuffer(x, np.int64).reshape(len(own), width) for x, own in zip(columns["vectors"], ids, strict=True)]
-        own_distances = [np.frombuffer(x) for x in columns["distances"]]
-        parents, parent_of = np.unique(np.array([np.frombuffer(p) for p in columns["parent"]]), axis=0, return_inverse=True)
-        parent_distance, radius = np.array(columns["parent_distance"]), np.array(columns["radius"])
+        tree = _Tree(pages)
+        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vec"], tree.width)[:, : tree.width]
+        known = queries["least"].to_pylist()
         lifted = np.hstack([asked.astype(float), np.zeros((len(asked), 1))])
-        to_parents = _distances(lifted, parents)
-        for q in range(len(asked)):
-            own_length = float((lifted[q] ** 2).sum())
-            # Bounds from stored parent distances; the distance to a centre is computed when its page comes up.
-            least = np.maximum(np.abs(to_parents[q][parent_of] - parent_distance) - radius, 0)
-            queue = [(bound, page, None) for page, bound in enumerate(least.tolist())]
-            heapq.heapify(queue)
+        for q, point in enumerate(lifted):
+            own_length = float((point**2).sum())
+            largest = 2 * np.sqrt(own_length * tree.length)
+
+            def reach(score: int) -> float:
+                """Distance within which all vectors lie that score as much, with room for rounding."""
+                square = own_length + tree.length - 2 * score
+                return np.sqrt(max(square, 0) + 1e-12 * (own_length + tree.length)) * (1 + 1e-9) + 1e-3
+
             best: list[tuple[int, int]] = []  # (score, -vec_id), the worst first
-            limit = np.inf
-            while queue:
-                bound, page, distance = heapq.heappop(queue)
-                if bound > limit:
-                    break
-                if distance is None:
-                    distance = float(np.linalg.norm(lifted[q] - centres[page]))
-                    heapq.heappush(queue, (max(bound, distance - radius[page]), page, distance))
+            limit = np.inf if known[q] is None else reach(known[q])
+            root = float(np.linalg.norm(point - tree.centres[0]))
+            queue = [(max(root - tree.radius[0], 0.0), 0, root)]
+            while queue and queue[0][0] <= limit:
+                _, node, distance = heapq.heappop(queue)
+                if tree.ids[node] is None:
+                    # Distances stored with the children rule some out before theirs to the query is computed.
+                    children = tree.children[node]
+                    children = children[np.abs(distance - tree.parent_distance[children]) - tree.radius[children] <= limit]
+                    to_centres = np.linalg.norm(tree.centres[children] - point, axis=1)
+                    bounds = np.maximum(to_centres - tree.radius[children], 0)
+                    for entry in zip(bounds.tolist(), children.tolist(), to_centres.tolist(), strict=True):
+                        if entry[0] <= limit:
+                            heapq.heappush(queue, entry)
                     continue
-                close = np.abs(own_distances[page] - distance) <= limit
-                scores = vectors[page][close] @ asked[q]
-                candidates = ids[page][close]
+                close = np.abs(tree.distances[node] - distance) <= limit
+                scores = _products(tree.vectors[node][close], asked[q], largest)
+                candidates = tree.ids[node][close]
                 if len(best) == k:
                     better = scores >= best[0][0]
                     scores, candidates = scores[better], candidates[better]
@@ -148,8 +174,7 @@ def _search(k: int, pages: pa.Table, queries: pa.Table) -> pa.Table:
                     if vec_id != query_ids[q]:
                         (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -vec_id))
                 if len(best) == k:
-                    square = own_length + columns["length"][page] - 2 * best[0][0]
-                    limit = np.sqrt(max(square, 0)) * (1 + 1e-9) + 1e-3  # room for rounding
+                    limit = min(limit, reach(best[0][0]))
             found["query_id"] += [query_ids[q]] * len(best)
             found["vec_id"] += [-i for _, i in best]
             found["score"] += [score for score, _ in best]
@@ -190,20 +215,26 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
     shard = F.get(F.array(*map(F.lit, first)), at) + F.pmod(F.xxhash64("vec_id"), F.get(F.array(*map(F.lit, parts)), at))
     pages = routed.select("vec_id", "vec", shard.cast("int").alias("shard")).groupBy("shard").applyInArrow(_pages, _PAGE).transform(checkpointed)
 
-    asked = rows.where(queries).dropDuplicates(["vec_id"])
+    # Each query starts in the shard where its own vector lies. The score that it finds there bounds the search of the others.
+    asked = routed.where(queries).select("vec_id", "vec", shard.cast("int").alias("home")).dropDuplicates(["vec_id"])
+    asked = asked.transform(checkpointed)
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.select(
-        "vec_id",
-        "vec",
-        F.explode(F.sequence(F.lit(0), F.lit(shards))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-    )
-    pages = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    best = (
-        pages.groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
-        .applyInArrow(lambda p, q: _search(k, p, q), "query_id long, vec_id long, score long")
-    )
+    copies = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("shard", "block")
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+
+    def search(wanted: DataFrame) -> DataFrame:
+        return copies.cogroup(wanted.groupBy("shard", "block")).applyInArrow(
+            lambda p, q: _search(k, p, q), "query_id long, vec_id long, score long"
+        )
+
+    none = F.lit(None).cast("long").alias("least")
+    best = search(asked.select("vec_id", "vec", F.col("home").alias("shard"), block, none))
+    if shards:
+        best = best.transform(checkpointed)
+        reached = best.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+        others = F.filter(F.sequence(F.lit(0), F.lit(shards)), lambda x: x != F.col("home"))
+        elsewhere = asked.join(reached, "vec_id", "left").select("vec_id", "vec", F.explode(others).alias("shard"), block, "least")
+        best = best.union(search(elsewhere))
     ranked = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
     return (
         best.groupBy("query_id")
