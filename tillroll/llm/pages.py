@@ -2,14 +2,15 @@
 
 Each block of text belongs to a path of tags from the root. Paths that hold long, punctuated blocks carry the article;
 menus and notes sit on paths with short, bare ones. The scores are smoothed along the page, so a heading counts with the
-paragraphs around it, and the paths over a threshold select the regions of the page to keep.
+paragraphs around it, and the paths over a threshold select the regions of the page to keep. An article element with such
+a region is kept whole.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,8 @@ THRESHOLD = 0.2
 # How much more a path counts that leads through an article or main element. Teaser cards are articles too.
 ARTICLE_BONUS = 1.5
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S
-)
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_QUOTE_OR_END = re.compile(r"""["'>]""")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -62,33 +62,75 @@ _REGIONS = frozenset("article main section div td body html".split())
 
 @dataclass
 class Block:
-    path: str
+    path: int  # number of the tags from the root to the block
     region: int
     article: int  # number of the outermost article or main element around it, 0 outside
+    story: int  # the same for article elements alone
     text: str
 
 
+class _Markup:
+    """The tags of a page in order. No stretch is read twice, however many tags are left open."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last = {mark: page.rfind(mark) for mark in "\"'>"}
+
+    def _tag_end(self, at: int) -> int:
+        """Place after the > that ends a tag, or -1. A > in quotes doesn't end it, but a quote that stays open is no quote."""
+        while at <= self.last[">"]:
+            mark = _QUOTE_OR_END.search(self.page, at)
+            if mark[0] == ">":
+                return mark.end()
+            at = mark.end()
+            if at <= self.last[mark[0]]:
+                at = self.page.index(mark[0], at) + 1
+        return -1
+
+    def next(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """(start, end, "/" if it closes, name, attributes) of the first markup from a place on; comments have no name."""
+        while match := _MARKUP.search(self.page, at):
+            if match[0] == "<!--":
+                end = self.page.find("-->", match.end())
+                return match.start(), len(self.page) if end < 0 else end + 3, "", "", ""
+            end = self._tag_end(match.end())
+            if end > 0:
+                return match.start(), end, match[1] or "", match[2] or "", self.page[match.end() : end - 1]
+            if match.end() > self.last[">"]:
+                return None
+            at = match.end()
+        return None
+
+
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without those in menus, forms, scripts and other side matter."""
     blocks: list[Block] = []
-    # Open block elements: tag, path, number of the region, number of the article, inside side matter.
-    stack = [("", "", 0, 0, False)]
+    markup = _Markup(page)
+    # Open block elements: tag, number of the path, of the region, of the article and of the story, inside side matter.
+    stack = [("", 0, 0, 0, 0, False)]
+    open_tags: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
     pieces: list[str] = []
     region = 0
 
     def flush() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
-            _, path, number, article, aside = stack[-1]
+            _, path, number, article, story, aside = stack[-1]
             if text and not aside:
-                blocks.append(Block(path, number, article, text))
+                blocks.append(Block(path, number, article, story, text))
             pieces.clear()
 
+    def leave() -> str:
+        tag = stack.pop()[0]
+        open_tags[tag] -= 1
+        return tag
+
     at = 0
-    while match := _MARKUP.search(page, at):
-        pieces.append(page[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match.groups()
+    while found := markup.next(at):
+        start, end, closing, tag, attributes = found
+        pieces.append(page[at:start])
+        at = end
         if not tag:
             continue
         tag = tag.lower()
@@ -99,31 +141,38 @@ def page_blocks(page: str) -> list[Block]:
         if not closing and attributes and tag not in _NEVER_ASIDE:
             values = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attributes))
             names = set(values.lower().replace("_", "-").split())
-        aside = not closing and (tag in _ASIDE or bool(names & _ASIDE_NAMES) or bool(attributes and _HIDDEN.search(attributes)))
+        aside = not closing and (
+            (tag in _ASIDE and not (tag == "header" and stack[-1][4]))  # the header of an article holds its title
+            or bool(names & _ASIDE_NAMES)
+            or bool(attributes and _HIDDEN.search(attributes))
+        )
         if tag in _RAW:
             if not closing and not attributes.rstrip().endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                end = re.compile(rf"</{re.escape(tag)}(?![^\s/>])", re.I).search(page, at)
+                at = page.find(">", end.end()) + 1 if end else 0
+                at = at or len(page)
             continue
         if tag in _INLINE and not aside and not (closing and stack[-1][0] == tag):
             continue
         flush()
         if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if open_tags[tag]:
+                while leave() != tag:
+                    pass
             continue
         if tag not in _INLINE and stack[-1][0] == "p":
-            stack.pop()
+            leave()
         while stack[-1][0] in _ENDS[tag]:
-            stack.pop()
-        _, path, number, article, side = stack[-1]
+            leave()
+        _, path, number, article, story, side = stack[-1]
         if tag in _REGIONS and not (article and tag == "td"):  # the tables of an article hold data, not the layout
             region += 1
             number = region
         if tag in ("article", "main"):
             article = article or region
-        stack.append((tag, f"{path}/{tag}", number, article, side or aside))
+            story = story or (region if tag == "article" else 0)
+        open_tags[tag] += 1
+        stack.append((tag, paths.setdefault((path, tag), len(paths) + 1), number, article, story, side or aside))
     pieces.append(page[at:])
     flush()
     return blocks
@@ -134,7 +183,7 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     blocks = page_blocks(page)
     if not blocks:
         return ""
-    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for b in blocks:
         totals[b.path] += (len(b.text), len(_PUNCTUATION.findall(b.text)), 1)
     # Text and punctuation per block of the path, fused and smoothed over neighbouring blocks of the same article.
@@ -146,12 +195,15 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     before[1:][same] = scores[:-1][same]
     after[:-1][same] = scores[1:][same]
     smooth = 0.25 * before + 0.5 * scores + 0.25 * after
-    by_path: dict[str, list[float]] = defaultdict(list)
+    by_path: dict[int, list[float]] = defaultdict(list)
     for b, score in zip(blocks, smooth, strict=True):
         by_path[b.path].append(score)
-    least = threshold * max(map(np.mean, by_path.values()))
-    chosen = {b.region for b in blocks if np.mean(by_path[b.path]) >= least}
-    return "\n".join(b.text for b in blocks if b.region in chosen)
+    means = {path: np.mean(own) for path, own in by_path.items()}
+    least = threshold * max(means.values())
+    chosen = {b.region for b in blocks if means[b.path] >= least}
+    # Short blocks belong to an article as much as the long ones that gave it away.
+    stories = {b.story for b in blocks if b.story and b.region in chosen}
+    return "\n".join(b.text for b in blocks if b.region in chosen or b.story in stories)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
