@@ -9,8 +9,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -155,6 +155,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("spans", described("secrets")).drop("row", "secrets")
 
 
+def _masked(text: str, spans: list[dict], mark: str) -> str:
+    out, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            out += [text[at : span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*out, text[at:]])
+
+
 def mask_secrets(
     docs: DataFrame, text_col: str = "text", mark: str = "[secret]", row_col: str | None = None
 ) -> DataFrame:
@@ -163,25 +172,22 @@ def mask_secrets(
     Overlapping spans are replaced as one. Texts without secrets, null ones included, stay as they are. row_col names a
     stored column of unique numbers; without one, the documents are numbered and stored first.
     """
-    rows = docs.withColumn("_place", F.col(row_col)) if row_col else numbered(docs, "_place")
-    found = find_secrets(rows.select(F.lit(0).alias("doc_id"), text_col, "_place"), text_col=text_col, row_col="_place")
-    spans = found.where(F.size("secrets") > 0).select(F.col("row").alias("_place"), F.col("secrets").alias("_spans"))
-    joined = rows.join(spans.hint("shuffle_hash"), "_place", "left").drop("_place")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch[text_col].to_pylist()
-            for i in np.flatnonzero(batch["_spans"].is_valid()):
-                out, at = [], 0
-                for span in batch["_spans"][int(i)].as_py():
-                    if span["start"] >= at:
-                        out += [texts[i][at : span["start"]], mark]
-                    at = max(at, span["end"])
-                texts[i] = "".join([*out, texts[i][at:]])
-            place = batch.schema.get_field_index(text_col)
-            yield batch.set_column(place, text_col, pa.array(texts, pa.string())).drop_columns("_spans")
-
-    masked = joined.mapInArrow(run, docs.schema)
+    # Names that no column has, whatever the documents bring along.
+    place, spans = (f"_{name}_{uuid4().hex}" for name in ("place", "spans"))
+    rows = docs.withColumn(place, F.col(row_col)) if row_col else numbered(docs, place)
+    found = find_secrets(rows.select(F.lit(0).alias("doc_id"), text_col, place), text_col=text_col, row_col=place)
+    found = found.where(F.size("secrets") > 0).select(F.col("row").alias(place), F.col("secrets").alias(spans))
+    joined = rows.join(found.hint("shuffle_hash"), place, "left")
+
+    @F.arrow_udf("string")
+    def masked_text(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        return pa.array([text and _masked(text, own, mark) for text, own in zip(texts.to_pylist(), secrets.to_pylist(), strict=True)], pa.string())
+
+    # Only texts with secrets go to Python.
+    secret = F.col(spans).isNotNull()
+    masked = joined.withColumn(
+        text_col, F.when(secret, masked_text(F.when(secret, F.col(text_col)), F.col(spans))).otherwise(F.col(text_col))
+    ).select(docs.columns)
     if "n_chars" in docs.columns:
         length = F.char_length(text_col).cast(docs.schema["n_chars"].dataType)
         masked = masked.withColumn("n_chars", F.when(F.col(text_col).isNull(), F.col("n_chars")).otherwise(length))

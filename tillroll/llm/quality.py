@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,14 +158,14 @@ def train_quality_model(
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """The documents with a column quality_score, 0 to 1, in place of any they had. A null text scores as an empty one."""
-    docs = docs.drop("quality_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("quality_score", pa.array(shared.value.scores(batch[text_col]).astype(float)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts).astype(float))
 
-    return docs.mapInArrow(run, docs.withColumn("quality_score", F.lit(0.0)).schema)
+    # Only the texts go to Python and only the scores come back.
+    return docs.withColumn("quality_score", score(F.col(text_col)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
