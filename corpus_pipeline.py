@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import credentials, dedup, packing, quality, similarity
 from tillroll.session import numbered, work_dir
 
-ROW = "_row"
+ROW = "_corpus_pipeline_row"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
