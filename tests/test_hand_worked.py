@@ -8,32 +8,11 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shops import at, order, shop, touch
 from tillroll.operators.ranks import global_row_number
 from tillroll.plans import attribution, cohorts, models, payments, products, refresh
 from tillroll.sources.published import publish, read_current
-from tillroll.sources.schemas import RAW_SCHEMAS
-from tillroll.sources.tables import SchemaMismatch, ShopTables, read_table
-
-
-def at(month: int, day: int) -> dt.datetime:
-    return dt.datetime(2026, month, day, 12)
-
-
-def shop(spark, **tables) -> ShopTables:
-    """A bundle of the given tables; columns that a row leaves out are NULL."""
-    frames = {}
-    for name, rows in tables.items():
-        schema = RAW_SCHEMAS[name]
-        frames[name] = spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
-    return ShopTables.from_frames(spark, frames)
-
-
-def order(order_id, customer_id, when, total=100, status="shipped", **more) -> dict:
-    return {"order_id": order_id, "customer_id": customer_id, "status": status, "total": Decimal(total), "created_at": when, "updated_at": when} | more
-
-
-def touch(touch_id, session_id, channel, when) -> dict:
-    return {"touch_id": touch_id, "session_id": session_id, "channel": channel, "touched_at": when}
+from tillroll.sources.tables import SchemaMismatch, check_parts, read_table
 
 
 def test_cohort_retention(spark):
@@ -118,6 +97,10 @@ def test_drifted_files_fail_every_load(spark, tmp_path):
     good.withColumnRenamed("reason", "why").write.mode("append").parquet(path)  # one drifted part among good ones
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "refunds")
+    good.drop("reason").write.mode("overwrite").parquet(path)
+    good.write.mode("append").parquet(path)  # a part that only lacks a column hides behind the others
+    with pytest.raises(SchemaMismatch):
+        check_parts(read_table(spark, str(tmp_path), "refunds"), "refunds")
     good.withColumn("reason", F.lit(1)).write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "refunds")
@@ -130,15 +113,3 @@ def test_readers_need_only_a_table_name(spark, tmp_path):
     for rows in (5, 3):
         publish(spark.range(rows), path)
     assert read_current(spark, path).count() == 3
-
-
-def test_stored_tables_hold_the_last_run(spark, tmp_path):
-    def feed(*orders):
-        shop(spark, shop_orders=list(orders)).shop_orders.write.mode("overwrite").parquet(str(tmp_path / "shop_orders.parquet"))
-
-    first = order(1, 1, at(1, 1), status="placed")
-    feed(first, order(2, 1, at(1, 2)))
-    assert refresh.store_current_orders(spark, str(tmp_path)).count() == 2
-    feed(first, first | {"status": "paid", "updated_at": at(1, 3)})
-    assert [(r.order_id, r.status) for r in refresh.store_current_orders(spark, str(tmp_path)).collect()] == [(1, "paid")]
-    assert [r.status for r in refresh.store_order_history(spark, str(tmp_path)).sort("version_no").collect()] == ["placed", "paid"]

@@ -41,9 +41,14 @@ def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def micros_between(end: ColumnOrName, start: ColumnOrName) -> Column:
+    """Whole microseconds from `start` to `end` (timestamps without a zone), in any session time zone."""
+    return _wall_micros(_col(end)) - _wall_micros(_col(start))
+
+
 def seconds_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Exact seconds from `start` to `end` (timestamps without a zone), as a double, in any session time zone."""
-    return (_wall_micros(_col(end)) - _wall_micros(_col(start))).cast("double") / F.lit(1e6)
+    return micros_between(end, start).cast("double") / F.lit(1e6)
 
 
 def _wall_micros(c: Column) -> Column:

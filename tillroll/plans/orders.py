@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import fold_text, hours_between
+from tillroll.functions.columns import fold_text, micros_between
+from tillroll.operators.joins import join_null_safe
 from tillroll.operators.latest import latest_by
+from tillroll.operators.quantiles import grouped_quantiles
 from tillroll.sources.tables import ShopTables, shop_tables
 
 # Version precedence after updated_at: the greater value wins, NULL lowest.
@@ -70,6 +72,11 @@ def history_from_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def versions_of(history: DataFrame) -> DataFrame:
+    """The order versions that a version history was made of."""
+    return history.withColumnRenamed("valid_from", "updated_at").select(*ORDER_COLUMNS)
+
+
 def quarantine_rule() -> F.Column:
     """Name of the first validation rule a feed row breaks, or NULL."""
     folded = fold_text("status")
@@ -108,15 +115,16 @@ def order_status_transitions(source, root: str | None = None) -> DataFrame:
     t = shop_tables(source, root)
     hist = order_version_history(t)
     w = W.partitionBy("order_id").orderBy("version_no")
-    pairs = hist.select(
+    moves = hist.select(
         "order_id",
         fold_text("status").alias("from_status"),
         F.lead(fold_text("status")).over(w).alias("to_status"),
-        hours_between(F.lead("valid_from").over(w), F.col("valid_from")).alias("hours"),
-        F.lead("version_no").over(w).isNotNull().alias("has_next"),
-    ).where("has_next")
-    return pairs.groupBy("from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct("order_id").alias("orders"),
-        F.percentile("hours", 0.5).alias("median_hours"),
+        micros_between("valid_to", "valid_from").alias("micros"),
+        "is_current",
+    ).where(~F.col("is_current"))
+    by = ["from_status", "to_status"]
+    counts = moves.groupBy(*by).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+    medians = grouped_quantiles(moves, by, "micros", [0.5])
+    return join_null_safe(counts, medians, by).select(
+        *by, "transitions", "orders", (F.col("quantiles")[0] / F.lit(3.6e9)).alias("median_hours")
     )

@@ -13,12 +13,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.plans import orders
 from tillroll.session import job_dir, work_dir
+from tillroll.sources.parts import PartTable
 from tillroll.sources.published import publish, read_current, read_published
 from tillroll.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from tillroll.sources.tables import ShopTables, read_table
+from tillroll.sources.tables import ShopTables, check_parts, read_table
 
 
 def load_raw_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -29,6 +31,8 @@ def load_raw_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     Returns rows read, rejected and written per table.
     """
     frames = {name: read_table(spark, root, name, strict=True) for name in RAW_TABLES}
+    for name, df in frames.items():
+        check_parts(df, name)
     counts = []
     for name, df in frames.items():
         key = RAW_SCHEMAS[name].fieldNames()[0]
@@ -67,19 +71,57 @@ def store_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, root, "order_lines_clean", lambda t: t.clean_lines)
 
 
+HISTORY = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("version_no", T.IntegerType()),
+        *(RAW_SCHEMAS["shop_orders"][c] for c in ("status", "payment_status", "total", "customer_id", "session_id", "created_at")),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
+
+def current_orders_store(spark: SparkSession, path: str) -> PartTable:
+    return PartTable(spark, path, RAW_SCHEMAS["shop_orders"])
+
+
+def merge_current_orders(feed: DataFrame, path: str) -> DataFrame:
+    """Merge a feed of order versions into the stored current orders, and return these.
+
+    Only the buckets of orders in the feed are rewritten. A stored version gives way to newer ones alone, and orders that
+    the feed doesn't mention stay; so feeds can come in any order, in any split and repeatedly.
+    """
+    table = current_orders_store(feed.sparkSession, path)
+    table.merge(orders.current_versions(feed), "order_id", orders.current_versions)
+    return table.read()
+
+
+def merge_order_history(feed: DataFrame, path: str) -> DataFrame:
+    """Add the new versions of a feed to the stored history, closing the interval of those that they follow."""
+    table = PartTable(feed.sparkSession, path, HISTORY)
+    new = feed.where(F.col("updated_at").isNotNull()).select(*orders.ORDER_COLUMNS).distinct()
+    table.merge(orders.history_from_versions(new), "order_id", lambda rows: orders.history_from_versions(orders.versions_of(rows).distinct()))
+    return table.read()
+
+
 def store_current_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every order, written as the table `order_current_state`."""
-    return _stored(spark, root, "order_current_state", lambda t: t.current_orders)
+    """The newest version of every order that any run has seen, kept in the table `order_current_state`."""
+    return merge_current_orders(read_table(spark, root, "shop_orders"), os.path.join(job_dir(spark, "orders", root), "order_current_state"))
 
 
 def store_order_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every order version with its interval, written as the table `order_version_history`."""
-    return _stored(spark, root, "order_version_history", orders.order_version_history)
+    """Every order version that any run has seen with its interval, kept in the table `order_version_history`."""
+    return merge_order_history(read_table(spark, root, "shop_orders"), os.path.join(job_dir(spark, "orders", root), "order_version_history"))
 
 
 def store_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Order-feed rows that break a rule, written as the table `order_feed_quarantine`."""
-    return _stored(spark, root, "order_feed_quarantine", orders.order_feed_quarantine)
+    """Order-feed rows that break a rule, written as the table `order_feed_quarantine`, and their number per rule beside it."""
+    found = _stored(spark, root, "order_feed_quarantine", orders.order_feed_quarantine)
+    counts = found.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+    publish(counts, os.path.join(job_dir(spark, "clean", root), "order_feed_quarantine_counts"))
+    return found
 
 
 def customers_clean_table(spark: SparkSession, root: str) -> DataFrame:

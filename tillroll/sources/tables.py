@@ -10,6 +10,7 @@ same scans and exchanges instead of recomputing them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.errors import PySparkException as SparkException
@@ -52,6 +53,19 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise SchemaMismatch(f"{path}: expected {want}, found {got}")
 
 
+def check_parts(table: DataFrame, name: str) -> None:
+    """Raise `SchemaMismatch` if any part file of raw table `name` lacks a column or has another type or column.
+
+    A part without a column would load with NULLs, and the merged schema of all parts doesn't show it. This opens each
+    file's footer, so it belongs into the job that loads the files, not into every report.
+    """
+    spark = table.sparkSession
+    files = table.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda file: check_schema(spark, file, name), files))
+
+
 class ShopTables:
     """Lazy bundle of the raw shop tables under one folder.
 

@@ -155,6 +155,20 @@ def run_order_feed(spark: SparkSession, feed_path: str, out: str, files_per_batc
     _run(stream, lambda df, bid: upsert_orders_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_orders"))
 
 
+def run_order_merge(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the order feed into a stored table of current orders, and return the table.
+
+    Every batch rewrites only the buckets of its orders. Merging is idempotent, so a batch that is replayed after a stop
+    changes nothing.
+    """
+    from tillroll.plans.refresh import current_orders_store, merge_current_orders
+
+    path = os.path.join(out, "current_orders")
+    stream = read_feed(spark, feed_path, "shop_orders", files_per_batch)
+    _run(stream, lambda df, bid: merge_current_orders(df, path), os.path.join(out, "_checkpoint_merge"))
+    return current_orders_store(spark, path).read()
+
+
 # Hourly funnel: distinct sessions per stage and hour, updated by late events.
 
 PRESENCE_SCHEMA = T.StructType(

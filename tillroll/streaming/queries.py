@@ -1,17 +1,17 @@
-"""The streaming jobs run over a folder of raw tables, each into a fresh output folder.
+"""The streaming jobs run over a folder of raw tables.
 
-Output goes under the session's checkpoint directory (shared storage on a
-cluster), in a new folder per call, and the job's result table is returned.
+Output and progress go under the session's checkpoint directory (shared
+storage on a cluster), in one folder per job and source, so the next call
+goes on where the last one stopped. Each returns the job's result table.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import work_dir
+from tillroll.session import job_dir
 from tillroll.streaming import jobs
 
 
@@ -24,27 +24,23 @@ def table_files(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parque[t]")
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, "tillroll-streams", f"{name}-{uuid.uuid4().hex}")
-
-
 def session_events_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the session events into a table by event date, each event_id once."""
-    return jobs.run_event_ingest(spark, table_files(root, "session_events"), _out(spark, "events"))
+    return jobs.run_event_ingest(spark, table_files(root, "session_events"), job_dir(spark, "stream-events", root))
 
 
 def live_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order feed, upserting versions and keeping daily totals current."""
-    out = _out(spark, "orders")
+    out = job_dir(spark, "stream-orders", root)
     jobs.run_order_feed(spark, table_files(root, "shop_orders"), out)
     return jobs.daily_revenue_table(spark, out)
 
 
 def live_funnel_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Stream the session events into an hourly funnel of distinct sessions per stage."""
-    return jobs.run_hourly_funnel(spark, table_files(root, "session_events"), _out(spark, "funnel"))
+    return jobs.run_hourly_funnel(spark, table_files(root, "session_events"), job_dir(spark, "stream-funnel", root))
 
 
 def payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream payment attempts and flag fifteen-minute windows with unusual failure rates."""
-    return jobs.run_payment_alerts(spark, table_files(root, "payment_attempts"), _out(spark, "alerts"))
+    return jobs.run_payment_alerts(spark, table_files(root, "payment_attempts"), job_dir(spark, "stream-alerts", root))
