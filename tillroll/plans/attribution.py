@@ -9,6 +9,8 @@ pairing every order with every earlier touch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -118,6 +120,31 @@ def attribution_shift(source, root: str | None = None) -> DataFrame:
     )
 
 
+def channel_acquisition_cost(source, root: str | None = None) -> DataFrame:
+    """Campaign budget, new customers and blended revenue per channel, and what a customer costs and a rupee brings.
+
+    Every customer with a live order is new once, by the channel of their first web session. Channels compare as stored.
+    """
+    t = shop_tables(source, root)
+    customers = t.current_orders.where(is_live("status") & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    channel = F.coalesce("acquisition_channel", F.lit(DIRECT)).alias("channel")
+    parts = [
+        customers.join(t.acquisition_channels, "customer_id", "left").groupBy(channel).agg(F.count("*").alias("new_customers")),
+        t.marketing_campaigns.groupBy("channel").agg(F.sum("budget").alias("budget")),
+        blended_attribution(t).select("channel", "revenue"),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    totals = rows.groupBy("channel").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("budget", "new_customers", "revenue")))
+    return totals.select(
+        "channel",
+        F.col("budget").cast("decimal(28,2)").alias("budget"),
+        "new_customers",
+        ratio("budget", "new_customers").alias("cost_per_customer"),
+        F.col("revenue").cast("double").alias("revenue"),
+        ratio("revenue", "budget").alias("return_on_budget"),
+    )
+
+
 def blended_attribution(source, root: str | None = None) -> DataFrame:
     """Revenue per channel when each live order is split equally over all its candidate touches.
 

@@ -39,7 +39,7 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -64,7 +64,7 @@ def ingest_events_batch(spark: SparkSession, out: str, batch: DataFrame, batch_i
 
 def run_event_ingest(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = read_feed(spark, feed_path, "session_events", files_per_batch)
-    _run(stream, lambda df, bid: ingest_events_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_events"))
+    run_batches(stream, lambda df, bid: ingest_events_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_events"))
     return event_log(spark, out).read().select(*EVENT_SCHEMA.fieldNames())
 
 
@@ -152,7 +152,7 @@ def daily_revenue_table(spark: SparkSession, out: str) -> DataFrame:
 
 def run_order_feed(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> None:
     stream = read_feed(spark, feed_path, "shop_orders", files_per_batch)
-    _run(stream, lambda df, bid: upsert_orders_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_orders"))
+    run_batches(stream, lambda df, bid: upsert_orders_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_orders"))
 
 
 def run_order_merge(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
@@ -165,7 +165,7 @@ def run_order_merge(spark: SparkSession, feed_path: str, out: str, files_per_bat
 
     path = os.path.join(out, "current_orders")
     stream = read_feed(spark, feed_path, "shop_orders", files_per_batch)
-    _run(stream, lambda df, bid: merge_current_orders(df, path), os.path.join(out, "_checkpoint_merge"))
+    run_batches(stream, lambda df, bid: merge_current_orders(df, path), os.path.join(out, "_checkpoint_merge"))
     return current_orders_store(spark, path).read()
 
 
@@ -213,7 +213,7 @@ def hourly_funnel_table(spark: SparkSession, out: str) -> DataFrame:
 
 def run_hourly_funnel(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = read_feed(spark, feed_path, "session_events", files_per_batch)
-    _run(stream, lambda df, bid: funnel_hours_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_funnel"))
+    run_batches(stream, lambda df, bid: funnel_hours_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_funnel"))
     return hourly_funnel_table(spark, out)
 
 
@@ -289,5 +289,5 @@ def alerts_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int)
 
 def run_payment_alerts(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = read_feed(spark, feed_path, "payment_attempts", files_per_batch)
-    _run(stream, lambda df, bid: alerts_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_alerts"))
+    run_batches(stream, lambda df, bid: alerts_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_alerts"))
     return alert_rows(count_log(spark, out).read())
