@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 1 << 21
 END_ID = 1
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 500_000
 _ENDING = b".,;:!?%$&*#|"
 
 
