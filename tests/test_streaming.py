@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from conftest import duck
 from tillroll import ShopTables
-from tillroll.streaming import jobs
+from tillroll.streaming import dispatch, jobs
 
 
 def _split(src: str, dest: str, order_col: str, parts: int) -> list[str]:
@@ -93,3 +94,30 @@ def test_payment_alerts_match_batch(spark, odd, scratch):
     loose = jobs.alert_rows(jobs.count_log(spark, os.path.join(scratch, "out")).read(), min_attempts=1, threshold=0.0)
     assert_same_rows(loose.collect(), want.collect())
     assert got.count() == want.where((F.col("attempts") >= 10) & (F.col("failure_rate") >= 0.5)).count()
+
+
+def test_dispatch_alerts_follow_late_revisions_and_parcels(spark, odd, scratch):
+    orders, parcels, out = (os.path.join(scratch, name) for name in ("orders", "parcels", "out"))
+    staged = os.path.join(scratch, "staged")
+    for folder in (orders, parcels, staged, os.path.join(staged, "o"), os.path.join(staged, "s")):
+        os.makedirs(folder)
+    # The newest versions and parcels come first, the older ones after a stop.
+    versions = _split(os.path.join(odd, "shop_orders.parquet"), os.path.join(staged, "o"), "updated_at", 3)[::-1]
+    shipped = _split(os.path.join(odd, "shipments.parquet"), os.path.join(staged, "s"), "shipped_at", 2)[::-1]
+    for some, others in ((versions[:1], shipped[:1]), (versions[1:], shipped[1:])):
+        for feed, files in ((orders, some), (parcels, others)):
+            for f in files:
+                os.link(f, os.path.join(feed, os.path.basename(f)))
+        alerts = dispatch.run_dispatch_alerts(spark, orders, parcels, out, files_per_batch=1)
+    con = duck(odd)
+    want = con.execute("""
+        with cur as (select * from shop_orders qualify row_number() over (partition by order_id
+            order by updated_at desc nulls last, payment_status desc nulls last, status desc nulls last, total desc nulls last,
+            created_at desc nulls last, customer_id desc nulls last, session_id desc nulls last) = 1)
+        select order_id, customer_id, total, created_at, created_at + interval 3 day from cur o
+        where lower(status) <> 'cancelled' and payment_status = 'paid'
+            and created_at + interval 3 day <= (select max(created_at) from cur)
+            and not exists (select 1 from shipments s where s.order_id = o.order_id and s.shipped_at <= o.created_at + interval 3 day)
+    """).fetchall()
+    assert want
+    assert_same_rows(alerts.collect(), want)

@@ -21,6 +21,7 @@ from tillroll.functions.columns import is_live
 from tillroll.operators.latest import latest_by
 from tillroll.plans.events import EVENT_COLUMNS, FIRST_ARRIVAL_ORDER
 from tillroll.plans.orders import ORDER_COLUMNS, VERSION_ORDER
+from tillroll.sources.parts import PartTable
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.tables import check_schema
 from tillroll.streaming.log import BatchLog
@@ -225,6 +226,7 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("payment_method", T.StringType()),
         T.StructField("attempts", T.LongType()),
         T.StructField("failures", T.LongType()),
+        T.StructField("failure_rate", T.DoubleType()),
         T.StructField("top_error_code", T.StringType()),
     ]
 )
@@ -288,6 +290,9 @@ def alerts_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int)
 
 
 def run_payment_alerts(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Count new attempts, write the alerts that follow to the alerts table, by date, and return the table."""
     stream = read_feed(spark, feed_path, "payment_attempts", files_per_batch)
     run_batches(stream, lambda df, bid: alerts_batch(spark, out, df, bid), os.path.join(out, "_checkpoint_alerts"))
-    return alert_rows(count_log(spark, out).read())
+    alerts = PartTable(spark, os.path.join(out, "payment_alerts"), ALERT_SCHEMA)
+    alerts.replace_changed(alert_rows(count_log(spark, out).read()), F.to_date("window_start"))
+    return alerts.read()
