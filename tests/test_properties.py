@@ -128,10 +128,16 @@ def test_late_delivery_risk_acceptance(t):
     means = scored.groupBy("carrier", "shipping_method").agg(F.avg("late_probability").alias("m"))
     for r in rates.join(means, ["carrier", "shipping_method"]).where("n >= 200").collect():
         assert abs(r.m - r.rate) <= 0.05
+
+
+def test_late_delivery_risk_ranks_parcels_it_has_not_seen_arrive(spark, t):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    tr = models.late_delivery_training_scores(t)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="late").evaluate(tr)
+    hidden = F.pmod(F.xxhash64("shipment_id"), F.lit(3)) == 0
+    known = t.shipments.withColumn("delivered_at", F.when(~hidden, F.col("delivered_at")))
+    scores = models.late_delivery_risk(ShopTables.from_frames(spark, {"shipments": known}))
+    late = shipping.delivered_days(t).where("shipped_at is not null").select("shipment_id", (F.col("days") > 5).cast("double").alias("late"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="late").evaluate(scores.join(late, "shipment_id"))
     assert auc >= 0.6
 
 

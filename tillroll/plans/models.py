@@ -61,16 +61,6 @@ def late_delivery_risk(source, root: str | None = None, sla_days: int = 5, prior
     return out.select("shipment_id", p.alias("late_probability"))
 
 
-def late_delivery_training_scores(source, root: str | None = None, sla_days: int = 5) -> DataFrame:
-    """Delivered shipments with their late label and in-sample cell late rate, for checking ranking quality."""
-    t = shop_tables(source, root)
-    ships = t.shipments.where(F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull())
-    labelled = ships.select("shipment_id", "carrier", "shipping_method", "ship_region", (days_between("delivered_at", "shipped_at") > sla_days).cast("double").alias("late"))
-    cell = ["carrier", "shipping_method", "ship_region"]
-    rates = labelled.groupBy(*cell).agg(F.avg("late").alias("score"))
-    return join_null_safe(labelled, rates, cell)
-
-
 # Customer segments ------------------------------------------------------------------------------
 
 SEGMENT_FEATURES = ("orders", "revenue", "sessions", "returns", "recency_days", "aov")

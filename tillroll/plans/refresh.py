@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans import orders
-from tillroll.session import job_dir, work_dir
+from tillroll.session import checkpointed, job_dir
 from tillroll.sources.parts import PartTable
 from tillroll.sources.published import publish, read_current, read_published
 from tillroll.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -154,17 +154,24 @@ def nightly_report_builders():
     }
 
 
+def orders_by_date(spark: SparkSession, out: str) -> PartTable:
+    """The current orders that the nightly job keeps beside its reports, in parts by date of creation."""
+    return PartTable(spark, os.path.join(out, "_orders_by_date"), RAW_SCHEMAS["shop_orders"])
+
+
 def refresh_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rebuild every report as its own published table and list rows per report.
 
-    One table bundle is shared, so the shared inputs (current orders, clean
-    lines) are each computed once and cut from their lineage with
-    a reliable checkpoint before the reports read them.
+    One table bundle is shared, so the shared inputs are each computed once
+    and stored before the reports read them. Current orders are kept by date,
+    from one night to the next: only changed dates are written, and the daily
+    reports read no older ones than they show.
     """
     t = ShopTables(spark, root)
-    work_dir(spark)  # make sure a checkpoint directory is set
-    t.current_orders = t.current_orders.checkpoint()
-    t.clean_lines = t.clean_lines.checkpoint()
+    by_date = orders_by_date(spark, out)
+    by_date.replace_changed(t.current_orders, F.to_date("created_at"))
+    t.orders_by_date, t.current_orders = by_date, by_date.read()
+    t.clean_lines = checkpointed(t.clean_lines)
     counts = []
     for name, build in nightly_report_builders().items():
         path = os.path.join(out, name)

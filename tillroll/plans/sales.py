@@ -28,7 +28,7 @@ def daily_business_summary(source, root: str | None = None, days: int = 90) -> D
     rows earlier, so a missing day shifts the comparison.
     """
     t = shop_tables(source, root)
-    orders = t.current_orders
+    orders = t.latest_orders(days)
     cutoff = trailing_cutoff(orders, "created_at", days)
     daily = (
         orders.where(F.col("created_at") >= cutoff)

@@ -22,7 +22,11 @@ def _channel_of(t, sessions: DataFrame) -> DataFrame:
 
 
 def _counted_flags(t, since: dt.datetime) -> DataFrame:
-    events = t.events.where((F.col("occurred_at") >= F.lit(since)) & F.col("session_id").isNotNull())
+    """Stages reached and first event since `since`, per session with its channel.
+
+    Copies of an event are equal and change neither, so they stay in, and the scan itself skips older events.
+    """
+    events = t.session_events.where((F.col("occurred_at") >= F.lit(since)) & F.col("session_id").isNotNull())
     return _channel_of(t, stage_flags(events, "session_id", "event_type"))
 
 

@@ -61,6 +61,11 @@ class PartTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def newest_dates(self, days: int) -> list[str]:
+        """Of a table in parts by date: its newest date, and those up to so many days before it."""
+        dates = [dt.date.fromisoformat(p) for p in self.parts() if p != NO_DATE]
+        return [d.isoformat() for d in dates if d >= max(dates) - dt.timedelta(days=days)]
+
     def _replace(self, rows: DataFrame, contents: dict[str, str | None], gone: Iterable[str] = ()) -> None:
         """Write the rows, whose column `part` names their part, in place of the parts listed in contents."""
         now = dt.datetime.now(dt.timezone.utc)

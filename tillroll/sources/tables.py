@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.parts import PartTable
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 
@@ -79,6 +80,7 @@ class ShopTables:
         self.root = root
         self.strict = strict
         self._raw: dict[str, DataFrame] = {}
+        self.orders_by_date: PartTable | None = None
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "ShopTables":
@@ -105,6 +107,15 @@ class ShopTables:
 
         return order_current_state(self)
 
+    def latest_orders(self, days: int) -> DataFrame:
+        """Current orders, with at least those created in the last `days` days before the newest one.
+
+        Where a job keeps the current orders by date, only these dates are read. Otherwise they are merged from the feed.
+        """
+        if self.orders_by_date is None:
+            return self.current_orders
+        return self.orders_by_date.read(self.orders_by_date.newest_dates(days))
+
     @cached_property
     def clean_lines(self) -> DataFrame:
         from tillroll.plans.lines import order_lines_clean
