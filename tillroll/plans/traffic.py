@@ -131,18 +131,19 @@ def approx_daily_visitors(source, root: str | None = None, rsd: float = 0.01) ->
 
     HyperLogLog++ sketches merge across partitions, so each day's state has a
     fixed size whatever the traffic. Repeated rows do not change the counts.
+    Customers are looked up once per session and day, not once per event.
     """
     t = shop_tables(source, root)
-    events = t.session_events.select(
-        F.to_date("occurred_at").alias("event_date"), "session_id", "event_type", "variant_id"
-    ).where(F.col("event_date").isNotNull())
-    with_customer = events.join(t.web_sessions.select("session_id", "customer_id"), "session_id", "left")
+    events = t.session_events.withColumn("event_date", F.to_date("occurred_at")).where(F.col("event_date").isNotNull())
     viewed = F.when(F.col("event_type") == "product_view", F.col("variant_id"))
-    return with_customer.groupBy("event_date").agg(
-        F.approx_count_distinct("session_id", rsd).alias("sessions"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
-        F.approx_count_distinct(viewed, rsd).alias("viewed_variants"),
+    variants = events.groupBy("event_date").agg(F.approx_count_distinct(viewed, rsd).alias("viewed_variants"))
+    visits = events.select("event_date", "session_id").distinct()
+    visitors = (
+        visits.join(t.web_sessions.select("session_id", "customer_id"), "session_id", "left")
+        .groupBy("event_date")
+        .agg(F.approx_count_distinct("session_id", rsd).alias("sessions"), F.approx_count_distinct("customer_id", rsd).alias("customers"))
     )
+    return visitors.join(variants, "event_date").select("event_date", "sessions", "customers", "viewed_variants")
 
 
 def approx_top_viewed_variants(source, root: str | None = None, k: int = 20) -> DataFrame:
