@@ -1,5 +1,6 @@
 """Streaming jobs fed in several files and restarted part-way agree with the batch plans."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,11 +8,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import assert_same_rows
 from conftest import duck
 from tillroll import ShopTables
-from tillroll.streaming import dispatch, jobs
+from tillroll.streaming import dispatch, jobs, log
 
 
 def _split(src: str, dest: str, order_col: str, parts: int) -> list[str]:
@@ -70,6 +72,26 @@ def test_order_feed_daily_totals_match_batch(spark, odd, scratch):
     assert_same_rows(jobs.order_history_table(spark, out).collect(), order_version_history(t).collect())
 
 
+def test_merged_batches_keep_every_row_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(log, "MERGED", 2)
+    schema = "day date, n long"
+
+    def summed(rows):
+        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+    day = dt.date(2024, 5, 1)
+    batches = [[(day, 1)], [], [(None, 5), (day, 2)], [(day, 3)], [(day, 4)], [(day + dt.timedelta(1), 6)]]
+    kept = log.BatchLog(spark, os.path.join(scratch, "log"), T.StructType.fromDDL(schema), partition_by=["day"], fold=summed)
+    for number, rows in enumerate(batches):
+        kept.write(spark.createDataFrame([(day, 1000)], schema), number)  # an attempt that is replayed
+        kept.write(spark.createDataFrame(rows, schema), number)
+        assert [tuple(r) for r in kept.read_batch(number).sort("n").collect()] == sorted(rows, key=lambda r: r[1])
+        before = kept.read(before_batch=number)
+        assert before.agg(F.sum("n")).first()[0] == (sum(n for some in batches[:number] for _, n in some) or None)
+    assert_same_rows(summed(kept.read()).collect(), [(day, 10), (None, 5), (day + dt.timedelta(1), 6)])
+    assert [f.rsplit("=", 1)[1].rsplit("-", 1)[0] for f in kept.folders()] == ["0-3", "4-4", "5-5"]
+
+
 def test_hourly_funnel_matches_batch(spark, odd, scratch):
     feed = os.path.join(scratch, "events")
     os.makedirs(feed)

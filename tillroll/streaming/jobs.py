@@ -58,7 +58,8 @@ def ingest_events_batch(spark: SparkSession, out: str, batch: DataFrame, batch_i
     """Keep each new event_id's first arrival; ids stored by earlier batches are dropped."""
     log = event_log(spark, out)
     first = latest_by(batch.select(*EVENT_COLUMNS), ["event_id"], FIRST_ARRIVAL_ORDER, keep_greatest=False)
-    seen = log.read(before_batch=batch_id).select("event_id")
+    # First the stored ids that this batch has, too: a small batch is broadcast for that, so the log isn't shuffled.
+    seen = log.read(before_batch=batch_id).select("event_id").join(first.select("event_id"), "event_id", "left_semi")
     fresh = first.join(seen, "event_id", "left_anti").withColumn("event_date", F.to_date("occurred_at"))
     log.write(fresh, batch_id)
 
@@ -89,7 +90,12 @@ def version_log(spark: SparkSession, out: str) -> BatchLog:
 
 
 def delta_log(spark: SparkSession, out: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(out, "daily_deltas"), DAILY_DELTA_SCHEMA)
+    return BatchLog(spark, os.path.join(out, "daily_deltas"), DAILY_DELTA_SCHEMA, fold=_summed_deltas)
+
+
+def _summed_deltas(deltas: DataFrame) -> DataFrame:
+    totals = [f for f in DAILY_DELTA_SCHEMA.fields if f.name != "order_date"]
+    return deltas.groupBy("order_date").agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals])
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
@@ -137,18 +143,7 @@ def order_history_table(spark: SparkSession, out: str) -> DataFrame:
 
 def daily_revenue_table(spark: SparkSession, out: str) -> DataFrame:
     """Daily totals as the sum of all committed deltas; dates left without orders vanish."""
-    d = delta_log(spark, out).read()
-    return (
-        d.groupBy("order_date")
-        .agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-            F.sum("live_orders").cast("bigint").alias("live_orders"),
-            F.sum("live_revenue").cast("decimal(28,2)").alias("live_revenue"),
-            F.sum("failed_payment_orders").cast("bigint").alias("failed_payment_orders"),
-        )
-        .where(F.col("orders") > 0)
-    )
+    return _summed_deltas(delta_log(spark, out).read()).where(F.col("orders") > 0)
 
 
 def run_order_feed(spark: SparkSession, feed_path: str, out: str, files_per_batch: int | None = None) -> None:
@@ -179,20 +174,24 @@ PRESENCE_SCHEMA = T.StructType(
 
 
 def presence_log(spark: SparkSession, out: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(out, "hour_presence"), PRESENCE_SCHEMA)
+    return BatchLog(spark, os.path.join(out, "hour_presence"), PRESENCE_SCHEMA, sort_by=["hour_start"], fold=_reached_stages)
+
+
+def _reached_stages(presence: DataFrame) -> DataFrame:
+    return presence.groupBy("hour_start", "session_id").agg(*[F.bool_or(s).alias(s) for s in STAGES])
 
 
 def funnel_hours_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
     """Deduplicate the batch's events, then record newly reached (hour, session, stage) flags."""
     ingest_events_batch(spark, out, batch, batch_id)
-    fresh = event_log(spark, out).read().where(F.col("batch_id") == batch_id).where(F.col("session_id").isNotNull())
+    fresh = event_log(spark, out).read_batch(batch_id).where(F.col("session_id").isNotNull())
     hour = F.date_trunc("hour", F.col("occurred_at").cast("timestamp")).cast("timestamp_ntz")
-    now = fresh.groupBy(hour.alias("hour_start"), "session_id").agg(
-        *[F.bool_or(F.col("event_type") == s).alias(s) for s in STAGES]
-    )
-    earlier = presence_log(spark, out).read(before_batch=batch_id)
+    now = _reached_stages(fresh.select(hour.alias("hour_start"), "session_id", *[(F.col("event_type") == s).alias(s) for s in STAGES]))
+    # Most of a batch is recent, and the log's files are sorted by hour, so the scan skips what lies outside these.
+    low, high = fresh.agg(F.min(hour), F.max(hour)).first()
+    earlier = presence_log(spark, out).read(before_batch=batch_id).where(F.col("hour_start").between(low, high))
     earlier = earlier.join(now.select("hour_start", "session_id"), ["hour_start", "session_id"], "left_semi")
-    seen = earlier.groupBy("hour_start", "session_id").agg(*[F.bool_or(s).alias(f"_was_{s}") for s in STAGES])
+    seen = _reached_stages(earlier).withColumnsRenamed({s: f"_was_{s}" for s in STAGES})
     joined = now.join(seen, ["hour_start", "session_id"], "left")
     # Only what this batch adds: a new session-hour, or a stage it newly reaches.
     new_rows = joined.select(
@@ -256,7 +255,11 @@ COUNT_SCHEMA = T.StructType(
 
 
 def count_log(spark: SparkSession, out: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(out, "payment_window_counts"), COUNT_SCHEMA)
+    return BatchLog(spark, os.path.join(out, "payment_window_counts"), COUNT_SCHEMA, fold=_summed_counts)
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "payment_method", "failed", "error_code").agg(F.sum("n").alias("n"))
 
 
 def alert_rows(counts: DataFrame, min_attempts: int = 10, threshold: float = 0.5) -> DataFrame:
@@ -264,7 +267,7 @@ def alert_rows(counts: DataFrame, min_attempts: int = 10, threshold: float = 0.5
     from tillroll.operators.ranking import top_value
 
     keys = ["window_start", "payment_method"]
-    merged = counts.groupBy(*keys, "failed", "error_code").agg(F.sum("n").alias("n"))
+    merged = _summed_counts(counts)
     per = merged.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("attempts"),
         F.coalesce(F.sum(F.when(F.col("failed"), F.col("n"))), F.lit(0)).cast("bigint").alias("failures"),
