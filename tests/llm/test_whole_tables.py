@@ -63,6 +63,17 @@ def test_copies(spark, odd, texts):
     assert {tuple(r) for r in dedup.exact_copies(spark, odd).select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()} == expected
 
 
+def test_a_short_copy_never_replaces_a_long_original(spark, tmp_path):
+    # Made up for the test: copies that differ in white space only, on both sides of the length that parts the batches.
+    size = dedup.LONG_TEXT
+    texts = {5: "a" * (size - 1), 6: "a" * (size - 1) + " ", 7: " " + "a" * (size - 1), 3: "b", 4: " b", 8: None, 9: " "}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = dedup.exact_copies(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {
+        5: (6, 3, False), 6: (6, 3, True), 7: (6, 3, False), 3: (4, 2, False), 4: (4, 2, True), 8: (9, 2, False), 9: (9, 2, True),
+    }
+
+
 def test_word_frequencies(spark, odd, texts):
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(text)), None] for i, text in texts.items()}

@@ -7,6 +7,7 @@ index, not the texts stored earlier.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillroll.session import checkpointed
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 BUCKETS = 64
+# Texts of so many characters go into the index before all others.
+LONG_TEXT = 1000
 
 
 def text_digests(
@@ -48,31 +51,49 @@ def deduplicate(
     the same decisions and adds nothing, so a job that failed half-way can be repeated. row_col names a stored column of
     unique numbers to use as row.
     """
-    spark = docs.sparkSession
     rows = text_digests(docs, id_col, text_col, row_col).transform(checkpointed)
+    _add_new(rows, index, batch, buckets)
+    return _decided(rows, index, [batch])
+
+
+def _add_new(rows: DataFrame, index: str, batch: str, buckets: int = BUCKETS) -> None:
+    """Append the best row of every digest that the index doesn't hold yet."""
+    spark = rows.sparkSession
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")
-    groups = rows.groupBy("digest").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
-    fresh = groups.select("digest", "best.doc_id", "best.row", F.lit(batch).alias("batch"))
+    best = rows.groupBy("digest").agg(F.min(order).alias("best"))
+    fresh = best.select("digest", "best.doc_id", "best.row", F.lit(batch).alias("batch"))
     if spark.catalog.tableExists(index):
         fresh = fresh.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
     fresh.repartition(buckets, "digest").write.mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(
         index
     )
-    winners = spark.table(index).select(
+
+
+def _decided(rows: DataFrame, index: str, batches: Sequence[str]) -> DataFrame:
+    """What the index says about the rows, which it got in these batches."""
+    winners = rows.sparkSession.table(index).select(
         "digest", F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"), F.col("batch").alias("keep_batch")
     )
-    decided = groups.select("digest", "group_size").join(winners, "digest")
-    return rows.join(decided, "digest").select(
+    sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+    return rows.join(sizes.join(winners, "digest"), "digest").select(
         "row",
         "doc_id",
         "keep_id",
         "group_size",
-        ((F.col("keep_batch") == batch) & (F.col("keep_row") == F.col("row"))).alias("kept"),
+        (F.col("keep_batch").isin(*batches) & (F.col("keep_row") == F.col("row"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Copies among all documents, decided against a new index."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return deduplicate(docs, f"text_digests_{uuid4().hex}", "first").drop("row")
+    """Copies among all documents: of each group, the longest original stays, then the smallest id.
+
+    Long texts enter the index first. What is in it stays, so the short ones need only the anti-join with it, and none of
+    them can take the place of a longer original.
+    """
+    rows = text_digests(spark.read.parquet(f"{folder}/documents.parquet")).transform(checkpointed)
+    index = f"text_digests_{uuid4().hex}"
+    long = F.col("n_chars") >= LONG_TEXT
+    _add_new(rows.where(long), index, "long")
+    _add_new(rows.where(~long), index, "short")
+    return _decided(rows, index, ["long", "short"]).drop("row")
