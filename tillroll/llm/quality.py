@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ HIDDEN = 32
 POOLED = 3 * DIMENSIONS + 1
 TRAINING_DOCUMENTS = 6000
 _NONZERO = 4
+_WORDS_AT_ONCE = 1 << 16
 
 
 def _terms(part: Words) -> np.ndarray:
@@ -29,25 +31,53 @@ def _terms(part: Words) -> np.ndarray:
     return np.stack([part.hashes % half, endings % half + half]).astype(np.int64)
 
 
-def word_vectors(texts: pa.Array, seed: int = 7) -> np.ndarray:
-    """Random indexing: each term gets a sparse random vector, and learns the sum of those of its neighbours."""
+def context_sums(texts: pa.Array, index: np.ndarray) -> np.ndarray:
+    """For each term, the sum of the index vectors of the two words on each side, over all its places. Whole numbers."""
+    sums = np.zeros(index.shape, np.int64)
+    for part in hashed_words(texts, WHITE_SPACE, lower=False):
+        text, both = part.text_of_word(), _terms(part)
+        for start in range(0, len(text), _WORDS_AT_ONCE):
+            here = np.arange(start, min(start + _WORDS_AT_ONCE, len(text)))
+            for terms in both:
+                context = np.zeros((len(here), index.shape[1]), np.float32)
+                for step in (-2, -1, 1, 2):
+                    other = np.clip(here + step, 0, len(text) - 1)
+                    near = (other == here + step) & (text[other] == text[here])
+                    context += index[terms[other]] * near[:, None]
+                order = np.argsort(terms[here], kind="stable")
+                own, first = np.unique(terms[here][order], return_index=True)
+                sums[own] += np.add.reduceat(context[order], first).astype(np.int64)
+    return sums
+
+
+def index_vectors(seed: int = 7) -> np.ndarray:
+    """A sparse random vector for each term."""
     rng = np.random.default_rng(seed)
     index = np.zeros((WORDS, DIMENSIONS), np.float32)
     for _ in range(_NONZERO):
         index[np.arange(WORDS), rng.integers(0, DIMENSIONS, WORDS)] += rng.choice([-1.0, 1.0], WORDS)
-    vectors = np.zeros_like(index)
-    for part in hashed_words(texts, WHITE_SPACE, lower=False):
-        text = part.text_of_word()
-        for terms in _terms(part):
-            context = np.zeros((len(terms), DIMENSIONS), np.float32)
-            for step in (1, 2):
-                same = (text[step:] == text[:-step])[:, None]
-                context[:-step] += index[terms[step:]] * same
-                context[step:] += index[terms[:-step]] * same
-            order = np.argsort(terms, kind="stable")
-            own, first = np.unique(terms[order], return_index=True)
-            if len(own):
-                vectors[own] += np.add.reduceat(context[order], first)
+    return index
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 7) -> np.ndarray:
+    """Random indexing over all documents: each term learns the sum of its neighbours' index vectors, scaled to length 1.
+
+    Every task adds up its own texts. What is shuffled and comes back has one row for each of the 65,536 terms, however
+    many documents there are. The sums are whole numbers, so the split into tasks doesn't change them.
+    """
+    names = [f"d{i}" for i in range(DIMENSIONS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, sums = index_vectors(seed), np.zeros((WORDS, DIMENSIONS), np.int64)
+        for batch in batches:
+            sums += context_sums(batch.column(0), index)
+        used = np.flatnonzero(sums.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[used].T.copy())], ["term", *names])
+
+    parts = docs.select(text_col).mapInArrow(run, "term long, " + ", ".join(f"{name} long" for name in names))
+    found = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    vectors = np.zeros((WORDS, DIMENSIONS), np.float32)
+    vectors[found["term"].to_numpy()] = np.stack([found[name].to_numpy() for name in names], 1)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -98,10 +128,12 @@ def _forward(x: np.ndarray, layers: list[np.ndarray]) -> tuple[np.ndarray, np.nd
     return hidden, (hidden @ w2 + b2)[:, 0]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, seed: int = 7, epochs: int = 60) -> QualityModel:
-    """Fit on labelled texts. Labels of one kind only, or none, give a constant score: their mean, or 0.5."""
-    vectors = word_vectors(texts, seed)
-    x = pooled(texts, vectors) if len(labels) else np.zeros((1, POOLED), np.float32)
+def fit(x: np.ndarray, labels: np.ndarray, vectors: np.ndarray, seed: int = 7, epochs: int = 60) -> QualityModel:
+    """Fit on the pooled vectors x of labelled texts.
+
+    Labels of one kind only, or none, give a constant score: their mean, or 0.5.
+    """
+    x = x if len(labels) else np.zeros((1, POOLED), np.float32)
     center, scale = x.mean(0), x.std(0) + 1e-3
     rng = np.random.default_rng(seed)
     layers = [
@@ -140,9 +172,9 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 7, epochs: int = 60) ->
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text"
 ) -> QualityModel:
-    """Fit on at most max_documents labelled documents, chosen by a hash of their id.
+    """Learn word vectors from all documents, and the network from at most max_documents labelled ones.
 
-    Labels are (doc_id, quality 0 or 1); other values and null ids are left out.
+    These are chosen by a hash of their id. Labels are (doc_id, quality 0 or 1); other values and null ids are left out.
     """
     ids = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -152,8 +184,18 @@ def train_quality_model(
         .limit(max_documents)
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(ids), "doc_id").limit(max_documents).toArrow().combine_chunks().sort_by("doc_id")
-    return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(np.int64))
+    vectors = word_vectors(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    @F.arrow_udf("array<float>")
+    def pool(texts: pa.Array) -> pa.Array:
+        return pa.FixedSizeListArray.from_arrays(pooled(texts, shared.value).ravel(), POOLED).cast(pa.list_(pa.float32()))
+
+    # The texts stay where they are; the driver gets a hundred numbers for each.
+    chosen = texts.join(F.broadcast(ids), "doc_id").limit(max_documents).select("doc_id", "quality", pool("text").alias("x"))
+    rows = chosen.toArrow().combine_chunks().sort_by("doc_id")
+    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, POOLED)
+    return fit(x, rows["quality"].to_numpy().astype(np.int64), vectors)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
