@@ -34,28 +34,32 @@ def _terms(part: Words) -> np.ndarray:
 def context_sums(texts: pa.Array, index: np.ndarray) -> np.ndarray:
     """For each term, the sum of the index vectors of the two words on each side, over all its places. Whole numbers."""
     sums = np.zeros(index.shape, np.int64)
+    # One more term, without a vector, parts the texts by two places, so that no word has neighbours in another text.
+    index = np.vstack([index, np.zeros_like(index[:1])])
     for part in hashed_words(texts, WHITE_SPACE, lower=False):
-        text, both = part.text_of_word(), _terms(part)
-        for start in range(0, len(text), _WORDS_AT_ONCE):
-            here = np.arange(start, min(start + _WORDS_AT_ONCE, len(text)))
-            for terms in both:
-                context = np.zeros((len(here), index.shape[1]), np.float32)
-                for step in (-2, -1, 1, 2):
-                    other = np.clip(here + step, 0, len(text) - 1)
-                    near = (other == here + step) & (text[other] == text[here])
-                    context += index[terms[other]] * near[:, None]
-                order = np.argsort(terms[here], kind="stable")
-                own, first = np.unique(terms[here][order], return_index=True)
-                sums[own] += np.add.reduceat(context[order], first).astype(np.int64)
+        places = np.arange(len(part.hashes)) + 2 * part.text_of_word() + 2
+        for own in _terms(part):
+            line = np.full(len(own) + 2 * len(part.bounds) + 2, WORDS)
+            line[places] = own
+            for start in range(0, len(line) - 4, _WORDS_AT_ONCE):
+                terms = line[start : start + _WORDS_AT_ONCE + 4]
+                near = index[terms]
+                context = near[:-4] + near[1:-3] + near[3:-1] + near[4:]
+                words = np.flatnonzero(terms[2:-2] < WORDS)
+                terms = terms[2:-2][words].astype(np.uint16)
+                order = np.argsort(terms, kind="stable")
+                first = np.flatnonzero(np.diff(terms[order].astype(np.int64), prepend=-1))
+                if len(first):
+                    sums[terms[order[first]]] += np.add.reduceat(context[words[order]], first, dtype=np.int32)
     return sums
 
 
 def index_vectors(seed: int = 7) -> np.ndarray:
-    """A sparse random vector for each term."""
+    """A sparse random vector for each term, with components from -4 to 4."""
     rng = np.random.default_rng(seed)
-    index = np.zeros((WORDS, DIMENSIONS), np.float32)
+    index = np.zeros((WORDS, DIMENSIONS), np.int8)
     for _ in range(_NONZERO):
-        index[np.arange(WORDS), rng.integers(0, DIMENSIONS, WORDS)] += rng.choice([-1.0, 1.0], WORDS)
+        index[np.arange(WORDS), rng.integers(0, DIMENSIONS, WORDS)] += rng.choice(np.array([-1, 1], np.int8), WORDS)
     return index
 
 
