@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import credentials, dedup, language_model, licenses
+from tillroll.llm import credentials, dedup, language_model, licenses, quality
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,13 @@ def test_held_out_texts_score_better_than_by_word_frequencies(spark):
     found = language_model.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
     base, score = found.agg(F.avg("base_score"), F.avg("score")).first()
     assert score > base
+
+
+def test_quality_of_held_out_texts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = quality.document_quality(spark, folder).where("held_out")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    right = F.avg((F.col("predicted") == F.col("quality")).cast("double")).alias("right")
+    by_label = found.join(labels, "doc_id").groupBy("quality").agg(right).collect()
+    assert len(by_label) == 2
+    assert min(r.right for r in by_label) > 0.95
