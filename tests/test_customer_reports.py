@@ -36,6 +36,16 @@ def one_edit(a: str, b: str) -> bool:
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def test_links_between_customers_are_not_broadcast(spark, tmp_path, monkeypatch, capsys):
+    rows = [{"customer_id": i, "created_at": at(1, 1), "first_name": "Ann", "email": f"ann{i}@post.example", "country": "India", "dob": dt.date(1990, 1, 1)} for i in range(3)]
+    shop(spark, shop_customers=rows).shop_customers.write.parquet(str(tmp_path / "shop_customers.parquet"))
+    components = linkage.components
+    monkeypatch.setattr(linkage, "components", lambda edges: edges.explain() or components(edges))
+    assert {r.group_id for r in linkage.duplicate_customers(spark, str(tmp_path)).collect()} == {0}
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_duplicate_customers_are_those_of_all_pairs(spark):
     # Names and addresses are made up for the test.
     born = dt.date(1990, 5, 5)

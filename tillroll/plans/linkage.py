@@ -13,9 +13,13 @@ from tillroll.sources.tables import shop_tables
 
 
 def _stars(rows: DataFrame, *key: str) -> DataFrame:
-    """Links from all rows with equal keys to the one with the smallest id. Groups are never paired up or collected."""
+    """Links from all rows with equal keys to the one with the smallest id. Groups are never paired up or collected.
+
+    The smallest ids grow with the rows, and Spark underrates keys made from a text's characters. So the join names its
+    method, or all keys could be broadcast by way of the driver.
+    """
     least = rows.groupBy(*key).agg(F.min("customer_id").alias("b"), F.max("customer_id").alias("last")).where("b < last")
-    return rows.join(least.drop("last"), list(key)).select(F.col("customer_id").alias("a"), "b")
+    return rows.join(least.drop("last").hint("merge"), list(key)).select(F.col("customer_id").alias("a"), "b")
 
 
 def _without_character(text: str) -> Column:
@@ -46,7 +50,7 @@ def duplicate_customers(source, root: str | None = None) -> DataFrame:
     links = [
         _stars(mailed, "email"),
         _stars(shorter, "dob", "place", "rest"),
-        shorter.join(whole, ["dob", "rest"]).select(F.col("customer_id").alias("a"), "b"),
+        shorter.join(whole.hint("merge"), ["dob", "rest"]).select(F.col("customer_id").alias("a"), "b"),
         _stars(named, "name", "dob", "country"),
     ]
     groups = components(reduce(DataFrame.union, links))
