@@ -153,6 +153,24 @@ def test_propensity_beats_chance_on_held_out_customers(t):
     assert probs.where("repeat_probability < 0 or repeat_probability > 1").count() == 0
 
 
+def test_propensity_scores_a_customer_whose_totals_sum_below_zero(spark, t):
+    # A made-up correction turns one customer's orders negative.
+    someone = t.current_orders.where("status <> 'cancelled' and total > 1").agg(F.min("customer_id")).first()[0]
+    total = F.when(F.col("customer_id") == someone, -F.col("total")).otherwise(F.col("total"))
+    orders = t.shop_orders.withColumn("total", total.cast(t.shop_orders.schema["total"].dataType))
+    others = {name: t.raw(name) for name in ("shop_customers", "web_sessions")}
+    shop = ShopTables.from_frames(spark, {"shop_orders": orders, **others})
+    scores = models.repeat_purchase_propensity(shop)
+    assert scores.count() == t.shop_customers.count()
+    assert scores.where("repeat_probability is null or isnan(repeat_probability)").count() == 0
+
+
+def test_propensity_snapshots_read_stored_activity(t):
+    labelled, current = models.propensity_training_set(t)
+    for snapshot in (labelled, current):  # fitting reads these rows many times, so they must not merge the order feed again
+        assert not snapshot.inputFiles()
+
+
 def test_segments_and_markov_are_well_formed(t):
     seg = models.customer_segments(t)
     assert seg.count() == t.shop_customers.count()

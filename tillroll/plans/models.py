@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import days_between, is_live
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.sequence import next_in_sequence
+from tillroll.session import checkpointed
 from tillroll.sources.tables import shop_tables
 
 # Late-delivery risk -----------------------------------------------------------------------------
@@ -133,48 +134,70 @@ def customer_segments(source, root: str | None = None, k: int = 4, seed: int = 7
 HORIZON_DAYS = 30
 
 
-def _snapshot_features(live: DataFrame, customers: DataFrame, sessions: DataFrame, cutoff: F.Column) -> DataFrame:
-    """Features of each customer from activity strictly before `cutoff` (a column on every row)."""
-    past = live.where(F.col("created_at") < cutoff)
-    o = past.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("double").alias("revenue"),
-        F.max("created_at").alias("last_at"),
-        F.min("created_at").alias("first_at"),
+PROPENSITY_FEATURES = ("f_orders", "f_revenue", "f_sessions", "f_recency", "f_tenure", "f_span")
+
+
+def customer_activity(t, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each customer's activity at two moments: one horizon before the latest order (`then_`) and right after it (`now_`).
+
+    Both moments come from one pass over orders and sessions. `ordered_since` tells whether a live order lies between them.
+    """
+    live = t.current_orders.where(is_live("status") & F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    latest = live.agg(F.max("created_at").alias("as_of"))
+    moments = F.broadcast(
+        latest.select(
+            (F.col("as_of") - F.make_dt_interval(F.lit(horizon_days))).alias("then_at"),
+            (F.col("as_of") + F.make_dt_interval(secs=F.lit(1))).alias("now_at"),
+        )
     )
-    s = sessions.where(F.col("started_at") < cutoff).groupBy("customer_id").agg(F.count(F.lit(1)).alias("sessions"))
-    j = customers.where(F.col("created_at") < cutoff).select("customer_id", "created_at").join(o, "customer_id", "left").join(
-        s, "customer_id", "left"
+
+    def until(moment: str, at: str, value: F.Column) -> F.Column:
+        return F.when(F.col(at) < F.col(f"{moment}_at"), value)
+
+    orders = live.crossJoin(moments).groupBy("customer_id").agg(
+        *[
+            total.alias(f"{m}_{name}")
+            for m in ("then", "now")
+            for name, total in (
+                ("orders", F.count(until(m, "created_at", F.lit(1)))),
+                ("revenue", F.sum(until(m, "created_at", F.col("total"))).cast("double")),
+                ("last_order", F.max(until(m, "created_at", F.col("created_at")))),
+                ("first_order", F.min(until(m, "created_at", F.col("created_at")))),
+            )
+        ],
+        F.max(F.col("created_at") >= F.col("then_at")).alias("ordered_since"),
     )
-    return j.select(
-        "customer_id",
-        F.log1p(F.coalesce("orders", F.lit(0))).alias("f_orders"),
-        F.log1p(F.coalesce("revenue", F.lit(0.0))).alias("f_revenue"),
-        F.log1p(F.coalesce("sessions", F.lit(0))).alias("f_sessions"),
-        F.coalesce(days_between(cutoff, "last_at"), F.lit(365)).cast("double").alias("f_recency"),
-        days_between(cutoff, "created_at").cast("double").alias("f_tenure"),
-        F.coalesce(days_between("last_at", "first_at"), F.lit(0)).cast("double").alias("f_span"),
+    sessions = t.web_sessions.where(F.col("customer_id").isNotNull()).crossJoin(moments).groupBy("customer_id").agg(
+        *[F.count(until(m, "started_at", F.lit(1))).alias(f"{m}_sessions") for m in ("then", "now")]
     )
+    customers = t.shop_customers.where(F.col("created_at").isNotNull()).select("customer_id", "created_at")
+    return customers.join(orders, "customer_id", "left").join(sessions, "customer_id", "left").crossJoin(moments)
 
 
-PROPENSITY_FEATURES = ("f_orders", "f_revenue", "f_sessions", "f_recency", "f_tenure", "f_span")
+def _snapshot_features(activity: DataFrame, moment: str, *more: F.Column) -> DataFrame:
+    """Features of each customer who had signed up before `moment`, from activity strictly before it."""
+    at, last, first = (F.col(f"{moment}_{c}") for c in ("at", "last_order", "first_order"))
+    revenue = F.coalesce(f"{moment}_revenue", F.lit(0.0))
+    return activity.where(F.col("created_at") < at).select(
+        "customer_id",
+        F.log1p(F.coalesce(f"{moment}_orders", F.lit(0))).alias("f_orders"),
+        (F.signum(revenue) * F.log1p(F.abs(revenue))).alias("f_revenue"),  # corrections can leave a negative sum
+        F.log1p(F.coalesce(f"{moment}_sessions", F.lit(0))).alias("f_sessions"),
+        F.coalesce(days_between(at, last), F.lit(365)).cast("double").alias("f_recency"),
+        days_between(at, "created_at").cast("double").alias("f_tenure"),
+        F.coalesce(days_between(last, first), F.lit(0)).cast("double").alias("f_span"),
+        *more,
+    )
 
 
 def propensity_training_set(t, horizon_days: int = HORIZON_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(labelled snapshot one horizon before the latest order, scoring snapshot at the latest order)."""
-    live = t.current_orders.where(is_live("status") & F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
-    latest = live.agg(F.max("created_at").alias("as_of"))
-    as_of = latest.select("as_of").scalar()
-    cutoff = as_of - F.make_dt_interval(F.lit(horizon_days))
-    customers = t.shop_customers.where(F.col("created_at").isNotNull())
-    sessions = t.web_sessions.where(F.col("customer_id").isNotNull())
-    train = _snapshot_features(live, customers, sessions, cutoff)
-    later = live.where((F.col("created_at") >= cutoff) & (F.col("created_at") < as_of + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1)))).select("customer_id").distinct()
-    labelled = train.join(later.withColumn("label", F.lit(1.0)), "customer_id", "left").withColumn(
-        "label", F.coalesce("label", F.lit(0.0))
-    )
-    current = _snapshot_features(live, t.shop_customers.where(F.col("created_at").isNotNull()), sessions, as_of + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1)))
-    return labelled, current
+    """(labelled snapshot one horizon before the latest order, scoring snapshot at the latest order).
+
+    Fitting passes over its rows many times, so the customers' activity is stored once and both snapshots read it.
+    """
+    activity = checkpointed(customer_activity(t, horizon_days))
+    label = F.coalesce("ordered_since", F.lit(False)).cast("double").alias("label")
+    return _snapshot_features(activity, "then", label), _snapshot_features(activity, "now")
 
 
 def fit_propensity(labelled: DataFrame):
